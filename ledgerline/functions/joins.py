@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Largest lookup side, in rows, that is broadcast to every task. A per-user
 # flag row is well under 100 bytes, so this bound keeps broadcasts under a
@@ -33,12 +34,18 @@ def join_bounded(
     join read it once. Above `max_rows` the join is an ordinary shuffle join
     (adaptive execution splits skewed partitions of `large`).
     """
-    from pyspark.sql import functions as F
+    return large.join(bounded_side(small, max_rows), on, how)
 
+
+def bounded_side(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """`small` marked for broadcast if counting proves it at most `max_rows` rows.
+
+    The side is persisted first, so the count and later joins read it once.
+    """
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= max_rows:
-        return large.join(F.broadcast(small), on, how)
-    return large.join(small, on, how)
+        return F.broadcast(small)
+    return small
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

@@ -6,7 +6,7 @@ for the command line and the tests.
 
 from __future__ import annotations
 
-from ledgerline.plans import report
+from ledgerline.plans import permissions, report
 
 JOBS = {
     "quotation_follow_up": report.quotation_follow_up,
@@ -17,4 +17,25 @@ JOBS = {
     "quotation_fulfilment": report.quotation_fulfilment,
     "quotation_total_once": report.quotation_total_once,
     "document_list": report.document_list,
+    "user_role_flags": permissions.user_role_flags,
+    "role_name_anomalies": permissions.role_name_anomalies,
+    "subordinates": permissions.subordinates,
+    "managers": permissions.managers,
+    "team_members": permissions.team_members,
+    "team_sales_persons": permissions.team_sales_persons,
+    "hierarchy_depth": permissions.hierarchy_depth,
+    "reporting_cycles": permissions.reporting_cycles,
+    "customer_scope": permissions.customer_scope,
+    "sales_document_scope": permissions.sales_document_scope,
+    "outsider_scope": permissions.outsider_scope,
+    "team_owned_scope": permissions.team_owned_scope,
+    "owner_or_manager_scope": permissions.owner_or_manager_scope,
+    "team_customer_scope": permissions.team_customer_scope,
+    "assigned_customer_scope": permissions.assigned_customer_scope,
+    "direct_report_scope": permissions.direct_report_scope,
+    "network_customer_visibility": permissions.network_customer_visibility,
+    "network_sales_visibility": permissions.network_sales_visibility,
+    "owner_team_check": permissions.owner_team_check,
+    "quotation_access": permissions.quotation_access,
+    "customer_access": permissions.customer_access,
 }
