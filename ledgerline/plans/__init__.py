@@ -6,7 +6,7 @@ for the command line and the tests.
 
 from __future__ import annotations
 
-from ledgerline.plans import permissions, report
+from ledgerline.plans import permissions, report, rules
 
 JOBS = {
     "quotation_follow_up": report.quotation_follow_up,
@@ -38,4 +38,15 @@ JOBS = {
     "owner_team_check": permissions.owner_team_check,
     "quotation_access": permissions.quotation_access,
     "customer_access": permissions.customer_access,
+    "blocked_item_audit": rules.blocked_item_audit,
+    "blocked_item_exposure": rules.blocked_item_exposure,
+    "item_permission": rules.item_permission,
+    "discount_entitlements": rules.discount_entitlements,
+    "amount_discount_audit": rules.amount_discount_audit,
+    "percent_discount_audit": rules.percent_discount_audit,
+    "price_list_change_audit": rules.price_list_change_audit,
+    "high_discount_notice": rules.high_discount_notice,
+    "discount_policy_audit": rules.discount_policy_audit,
+    "quotation_validity": rules.quotation_validity,
+    "approval_routing": rules.approval_routing,
 }
