@@ -6,7 +6,7 @@ for the command line and the tests.
 
 from __future__ import annotations
 
-from ledgerline.plans import permissions, report, rules
+from ledgerline.plans import documents, permissions, report, rules
 
 JOBS = {
     "quotation_follow_up": report.quotation_follow_up,
@@ -49,4 +49,13 @@ JOBS = {
     "discount_policy_audit": rules.discount_policy_audit,
     "quotation_validity": rules.quotation_validity,
     "approval_routing": rules.approval_routing,
+    "document_nest": documents.document_nest,
+    "document_parties": documents.document_parties,
+    "party_address": documents.party_address,
+    "document_lines": documents.document_lines,
+    "document_totals": documents.document_totals,
+    "amount_in_words": documents.amount_in_words,
+    "compact_invoice_fields": documents.compact_invoice_fields,
+    "tax_invoice_render": documents.tax_invoice_render,
+    "quotation_print_render": documents.quotation_print_render,
 }
