@@ -75,7 +75,10 @@ def number_words(whole: Column) -> Column:
     table = F.lit(list(GROUP_WORDS))
     groups = []
     for level in reversed(range(len(SCALES))):
-        n = (F.floor(whole / F.lit(10 ** (3 * level))) % 1000).cast("int")
+        # decimal(20,0) operands keep the quotient's scale at 18 digits, so
+        # dividing by a power of ten is exact and floor never rounds up.
+        divisor = F.lit(10 ** (3 * level)).cast("decimal(20,0)")
+        n = (F.floor(whole.cast("decimal(20,0)") / divisor) % 1000).cast("int")
         words = F.element_at(table, n + 1)
         if SCALES[level]:
             words = F.concat(words, F.lit(" " + SCALES[level]))
