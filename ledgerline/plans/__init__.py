@@ -6,7 +6,7 @@ for the command line and the tests.
 
 from __future__ import annotations
 
-from ledgerline.plans import documents, permissions, report, rules
+from ledgerline.plans import documents, maintenance, permissions, report, rules
 
 JOBS = {
     "quotation_follow_up": report.quotation_follow_up,
@@ -58,4 +58,9 @@ JOBS = {
     "compact_invoice_fields": documents.compact_invoice_fields,
     "tax_invoice_render": documents.tax_invoice_render,
     "quotation_print_render": documents.quotation_print_render,
+    "table_snapshot": maintenance.table_snapshot,
+    "raw_document_load": maintenance.raw_document_load,
+    "replace_grants": maintenance.replace_grants,
+    "revoke_role_grants": maintenance.revoke_role_grants,
+    "cascade_permission_type": maintenance.cascade_permission_type,
 }

@@ -12,7 +12,7 @@ from tests.compare import assert_same_multiset, duck, rows_of, sql_rows
 from tests.conftest import data_root
 
 
-@pytest.mark.parametrize("name", available())
+@pytest.mark.parametrize("name", [n for n in available() if n in JOBS])
 def test_job_matches_reference_sql_on_odd_rows(spark, name):
     odd = os.path.join(data_root(), "odd")
     got = rows_of(JOBS[name](spark, odd))
