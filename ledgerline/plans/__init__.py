@@ -6,7 +6,7 @@ for the command line and the tests.
 
 from __future__ import annotations
 
-from ledgerline.plans import documents, maintenance, permissions, report, rules
+from ledgerline.plans import documents, maintenance, permissions, report, rules, streams
 
 JOBS = {
     "quotation_follow_up": report.quotation_follow_up,
@@ -63,4 +63,11 @@ JOBS = {
     "replace_grants": maintenance.replace_grants,
     "revoke_role_grants": maintenance.revoke_role_grants,
     "cascade_permission_type": maintenance.cascade_permission_type,
+    "save_event_gate": streams.save_event_gate,
+    "save_event_dedup": streams.save_event_dedup,
+    "stream_discount_notice": streams.stream_discount_notice,
+    "stream_approval_routing": streams.stream_approval_routing,
+    "late_save_events": streams.late_save_events,
+    "save_activity_windows": streams.save_activity_windows,
+    "quotation_state_upsert": streams.quotation_state_upsert,
 }
