@@ -6,7 +6,7 @@ for the command line and the tests.
 
 from __future__ import annotations
 
-from ledgerline.plans import documents, maintenance, permissions, report, rules, streams
+from ledgerline.plans import analytics, documents, maintenance, permissions, report, rules, streams
 
 JOBS = {
     "quotation_follow_up": report.quotation_follow_up,
@@ -70,4 +70,13 @@ JOBS = {
     "late_save_events": streams.late_save_events,
     "save_activity_windows": streams.save_activity_windows,
     "quotation_state_upsert": streams.quotation_state_upsert,
+    "quotation_conversion_by_month": analytics.quotation_conversion_by_month,
+    "open_quotation_backlog": analytics.open_quotation_backlog,
+    "over_ordered_lines": analytics.over_ordered_lines,
+    "orphan_order_lines": analytics.orphan_order_lines,
+    "team_pipeline_value": analytics.team_pipeline_value,
+    "approx_customers_per_item": analytics.approx_customers_per_item,
+    "quotation_value_quantiles": analytics.quotation_value_quantiles,
+    "top_quoted_items": analytics.top_quoted_items,
+    "quotation_conversion_model": analytics.quotation_conversion_model,
 }
