@@ -60,16 +60,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage where the cluster allows it.
+def materialize(df: DataFrame, cut_lineage: bool = True) -> DataFrame:
+    """Compute `df` once, and cut its lineage where asked and the cluster allows it.
 
-    With a checkpoint folder configured, the result is written there
-    (reliable: it survives the loss of the executors that computed it).
-    Otherwise it is persisted to memory and disk; a lost block is then
-    recomputed from its lineage.
+    With `cut_lineage` and a checkpoint folder configured, the result is
+    written there (reliable: it survives the loss of the executors that
+    computed it); it is cached first so that writing the checkpoint does not
+    compute it a second time. Otherwise it is persisted to memory and disk;
+    a lost block is then recomputed from its lineage.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    return df
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cut_lineage and checkpoint_dir(df.sparkSession):
+        written = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return written
+    cached.count()
+    return cached

@@ -81,7 +81,7 @@ def conversion_pipeline() -> Pipeline:
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL])
     assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_oh" for c in CATEGORICAL]], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True)
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=25)
     return Pipeline(stages=[*indexers, encoder, assembler, scaler, model])
 
 

@@ -9,8 +9,9 @@ answered from one batched walk that starts at every employee at once:
   employee table to take one step up;
 * the path walked so far travels with the row as a short array, so a
   revisit (a cycle) is detected without a global "visited" table;
-* the frontier is materialized each round (checkpointed when the cluster
-  names a checkpoint folder), which keeps the plan size constant.
+* the frontier is materialized each round and checkpointed every few
+  rounds when the cluster names a checkpoint folder, which keeps the plan
+  size bounded.
 
 The number of rounds is the length of the longest chain, not the number of
 employees. Subordinates are derived from the same upward walk: T is below S
@@ -22,6 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ from ledgerline.functions.joins import bounded_side, join_bounded, materialize
 from ledgerline.operators.roles import user_grants
 
 
+# Rounds between lineage cuts: in between, each round's frontier is persisted
+# and the plan grows by one join per round.
+CHECKPOINT_EVERY = 4
+
+
 @dataclass(frozen=True)
 class Walk:
     """Result of walking up from every employee.
@@ -64,21 +71,28 @@ def walk_up(employee: DataFrame, through_users_only: bool) -> Walk:
     )
     steps: list[DataFrame] = []
     ends: list[DataFrame] = []
+    rounds = 0
     while True:
+        rounds += 1
         joined = frontier.join(emp, frontier.parent == emp._n_name, "left")
         moved = F.col("_n_name").isNotNull()
         revisit = moved & F.array_contains(F.col("path"), F.col("_n_name"))
         stop_user = moved & F.col("_n_user").isNull() if through_users_only else F.lit(False)
-        joined = materialize(
-            joined.select(
-                "start", "cur", "parent", "dist", "path", "_n_name", "_n_user", "_n_parent",
-                F.when(F.col("parent").isNull(), "top")
-                .when(~moved, "dangling")
-                .when(revisit, "cycle")
-                .when(stop_user, "no_user")
-                .alias("how"),
-            )
+        joined = joined.select(
+            "start", "cur", "parent", "dist", "path", "_n_name", "_n_user", "_n_parent",
+            F.when(F.col("parent").isNull(), "top")
+            .when(~moved, "dangling")
+            .when(revisit, "cycle")
+            .when(stop_user, "no_user")
+            .alias("how"),
         )
+        if rounds % CHECKPOINT_EVERY == 0:
+            joined = materialize(joined, cut_lineage=True)
+            running = not joined.where(F.col("how").isNull()).isEmpty()
+        else:
+            # One job both caches the round and counts the walks still running.
+            joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
+            running = joined.where(F.col("how").isNull()).count() > 0
         steps.append(
             joined.where(moved).select(
                 "start",
@@ -106,7 +120,7 @@ def walk_up(employee: DataFrame, through_users_only: bool) -> Walk:
             (F.col("dist") + 1).alias("dist"),
             F.array_append(F.col("path"), F.col("_n_name")).alias("path"),
         )
-        if frontier.isEmpty():
+        if not running:
             break
     return Walk(steps=_union_all(steps), ends=_union_all(ends))
 

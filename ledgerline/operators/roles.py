@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.literals import literal_rows
 from ledgerline.policy import (
     ADMINISTRATOR,
     CEO,
@@ -137,9 +138,8 @@ def role_name_anomalies(has_role: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     Exact-match rules silently ignore such grants. The known roles are a
     fixed list from the policy, joined by broadcast on the normalised name.
     """
-    spark = has_role.sparkSession
-    known = spark.createDataFrame(
-        [(r, r.strip().lower()) for r in policy.known_roles], "canonical string, norm string"
+    known = literal_rows(
+        has_role.sparkSession, [(r, r.strip().lower()) for r in policy.known_roles], "canonical string, norm string"
     )
     return (
         has_role.select("parent", "role")

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.joins import join_bounded
+from ledgerline.functions.literals import literal_rows
 from ledgerline.operators import hierarchy, roles
 from ledgerline.policy import ADMINISTRATOR, DEFAULT_POLICY, NETWORK_ROLES, Policy
 from ledgerline.sources.tables import sales_team_entries
@@ -38,7 +39,7 @@ def default_viewers() -> list[str]:
 
 def panel(spark: SparkSession, viewers: list[str]) -> DataFrame:
     """A one-column DataFrame of the (distinct) viewers."""
-    return spark.createDataFrame([(v,) for v in dict.fromkeys(viewers)], "viewer string")
+    return literal_rows(spark, [(v,) for v in dict.fromkeys(viewers)], "viewer string")
 
 
 def viewer_roles(spark: SparkSession, viewers: list[str], has_role: DataFrame) -> DataFrame:
