@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -77,12 +78,14 @@ def quotation_features(
 
 
 def conversion_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL])
     assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_oh" for c in CATEGORICAL]], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=25)
-    return Pipeline(stages=[*indexers, encoder, assembler, scaler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, scaler, model])
 
 
 def quotation_conversion_model(
@@ -96,6 +99,8 @@ def quotation_conversion_model(
     feats = quotation_features(quotation, quotation_item, customer_master).join(
         conversion_labels(quotation, sales_order), "name"
     )
+    # Every pipeline stage reads the training rows again, so they are cached once.
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     train = feats.where(F.col("transaction_date") < F.lit(cutoff))
     score = feats.where(F.col("transaction_date") >= F.lit(cutoff))
     fitted = conversion_pipeline().fit(train)
