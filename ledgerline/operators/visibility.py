@@ -80,13 +80,9 @@ def owner_not_in(docs: DataFrame, users: DataFrame) -> DataFrame:
         "owner",
         "left_anti",
     )
-    any_user = users.select(F.lit(1).alias("_any")).limit(1)
-    unowned = (
-        docs.where(F.col("owner").isNull())
-        .withColumn("_any", F.lit(1))
-        .join(F.broadcast(any_user), "_any", "left_anti")
-        .drop("_any")
-    )
+    # The number of users is one scalar subquery, computed once.
+    n_users = users.select(F.count(F.lit(1))).scalar()
+    unowned = docs.where(F.col("owner").isNull() & (n_users == 0))
     return keyed.unionByName(unowned)
 
 

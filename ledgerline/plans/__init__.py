@@ -63,6 +63,7 @@ JOBS = {
     "replace_grants": maintenance.replace_grants,
     "revoke_role_grants": maintenance.revoke_role_grants,
     "cascade_permission_type": maintenance.cascade_permission_type,
+    "revoked_grant_counts": maintenance.revoked_grant_counts,
     "save_event_gate": streams.save_event_gate,
     "save_event_dedup": streams.save_event_dedup,
     "stream_discount_notice": streams.stream_discount_notice,

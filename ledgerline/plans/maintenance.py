@@ -63,7 +63,7 @@ def cascade_permission_type(
     return grants.grant_rows(back).select("parent", "grant_name", "role", "permlevel", "perm_type")
 
 
-def deleted_grant_counts(spark: SparkSession, data_dir: str, role: str = "Junior Sales - DMS") -> DataFrame:
-    """Grants `role` holds per permlevel, as a revocation would count them."""
+def revoked_grant_counts(spark: SparkSession, data_dir: str, role: str = "Junior Sales - DMS") -> DataFrame:
+    """How many grants a revocation of `role` deletes, per permlevel (read only)."""
     _, deleted = grants.revoke_role_grants(SalesTables(spark, data_dir).doctype_registry, role)
     return deleted.select("role", "permlevel", F.col("n_deleted"))
