@@ -6,7 +6,7 @@ team). Every rule is written as equi-joins between the two, never as a
 per-viewer loop:
 
 * the live rules cover every restricted user at once;
-* the role-dependent rules judge a panel of viewers given as a list. A rule
+* the role-dependent rules decide for a panel of viewers given as a list. A rule
   that shows a viewer every document (or every document outside a set)
   pairs documents with the panel by exploding the panel list on each
   document row, a narrow step bounded by the panel's length, then keeps the
@@ -132,7 +132,7 @@ def sales_document_scope(
     return reduce(DataFrame.unionByName, parts)
 
 
-# Panel rules: one viewer list, judged together.
+# Panel rules: one viewer list, decided together.
 
 
 def outsider_scope(

@@ -10,21 +10,25 @@ from ledgerline.sources.tables import SalesTables
 
 
 def quotation_conversion_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quoted versus ordered quantity and value per company and month."""
     t = SalesTables(spark, data_dir)
     return analytics.quotation_conversion_by_month(t.quotation, t.quotation_item, t.sales_order)
 
 
 def open_quotation_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open submitted quotation lines with the quantity and value still to be ordered."""
     t = SalesTables(spark, data_dir)
     return analytics.open_quotation_backlog(t.quotation, t.quotation_item, t.sales_order)
 
 
 def over_ordered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotation and item pairs ordered beyond the quantity quoted."""
     t = SalesTables(spark, data_dir)
     return analytics.over_ordered_lines(t.quotation, t.quotation_item, t.sales_order)
 
 
 def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales orders with items naming a missing quotation."""
     t = SalesTables(spark, data_dir)
     return analytics.orphan_order_lines(t.sales_order, t.quotation)
 
@@ -38,19 +42,23 @@ def team_pipeline_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_customers_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct quoting customers per item and month."""
     t = SalesTables(spark, data_dir)
     return analytics.approx_customers_per_item(t.quotation, t.quotation_item)
 
 
 def quotation_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 95th percentile of submitted quotation value per company."""
     return analytics.quotation_value_quantiles(SalesTables(spark, data_dir).quotation)
 
 
 def top_quoted_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty items with the largest quoted amount on submitted quotations."""
     t = SalesTables(spark, data_dir)
     return analytics.top_quoted_items(t.quotation, t.quotation_item)
 
 
 def quotation_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each recent submitted quotation is ordered, from a model of earlier ones."""
     t = SalesTables(spark, data_dir)
     return conversion_model.quotation_conversion_model(t.quotation, t.quotation_item, t.sales_order, t.customer_master)

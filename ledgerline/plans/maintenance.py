@@ -23,6 +23,7 @@ def table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw tables, quarantine bad rows, and count rows per outcome and reason."""
     return raw_load.raw_document_load(spark, data_dir)
 
 

@@ -43,16 +43,19 @@ def quotation_filter(
 
 
 def quotation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotation headers left-joined to their lines, in the report's columns."""
     t = SalesTables(spark, data_dir)
     return report.quotation_lines(t.quotation, t.quotation_item)
 
 
 def ordered_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted order quantity per (quotation, item) for existing quotations."""
     t = SalesTables(spark, data_dir)
     return report.ordered_quantity(t.sales_order, t.quotation)
 
 
 def quotation_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report line with the ordered quantity of its (quotation, item) pair."""
     t = SalesTables(spark, data_dir)
     rows = report.quotation_lines(t.quotation, t.quotation_item)
     rows = report.attach_ordered(rows, report.ordered_quantity(t.sales_order, t.quotation))
@@ -60,6 +63,7 @@ def quotation_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quotation_total_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quotation's net total shown on its first report row only."""
     t = SalesTables(spark, data_dir)
     rows = report.total_once(report.quotation_lines(t.quotation, t.quotation_item))
     return rows.select("quotation_name", "line_name", "idx", "quotation_net_total")

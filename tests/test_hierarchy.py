@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerline.operators import hierarchy
@@ -102,7 +102,7 @@ def graphs(draw):
     return rows
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None)
 @given(rows=graphs())
 def test_walk_matches_brute_force_on_random_graphs(spark, rows):
     emp = _employees(spark, rows)
