@@ -196,3 +196,37 @@ def top_quoted_items(quotation: DataFrame, quotation_item: DataFrame, k: int = 2
     top = per_item.orderBy(F.col("quoted_amount").desc(), F.col("item_code").asc()).limit(k)
     ranking = Window.orderBy(F.col("quoted_amount").desc(), F.col("item_code").asc())
     return top.select(F.row_number().over(ranking).cast("int").alias("rank"), "item_code", "quoted_amount", "n_lines")
+
+
+def approval_queue(quotation: DataFrame, as_of, states: tuple[str, ...] = ("Pending Approval",)) -> DataFrame:
+    """Quotations waiting for approval per company: count, value and age as of a date.
+
+    Waiting means a workflow state in `states`; age is counted in days from
+    the transaction date to `as_of`.
+    """
+    waiting = quotation.where(F.col("workflow_state").isin(list(states)))
+    age = F.datediff(F.lit(as_of), F.col("transaction_date"))
+    return waiting.groupBy("company", "workflow_state").agg(
+        F.count(F.lit(1)).alias("n_waiting"),
+        F.coalesce(F.sum("base_grand_total"), F.lit(0)).cast("decimal(28,2)").alias("waiting_value"),
+        F.max(age).cast("int").alias("oldest_days"),
+        F.avg(age).cast("double").alias("mean_days"),
+    )
+
+
+def quotation_aging(quotation: DataFrame, as_of) -> DataFrame:
+    """Open submitted quotations past their validity, per company and owner.
+
+    Counts the quotations whose valid_till is before `as_of`, their value,
+    and the largest number of days past validity. NULL owners form a group.
+    """
+    overdue = quotation.where(
+        (F.col("docstatus") == 1)
+        & F.col("status").isin(list(OPEN_STATUSES))
+        & (F.col("valid_till") < F.lit(as_of))
+    )
+    return overdue.groupBy("company", "owner").agg(
+        F.count(F.lit(1)).alias("n_overdue"),
+        F.coalesce(F.sum("base_grand_total"), F.lit(0)).cast("decimal(28,2)").alias("overdue_value"),
+        F.max(F.datediff(F.lit(as_of), F.col("valid_till"))).cast("int").alias("max_days_overdue"),
+    )

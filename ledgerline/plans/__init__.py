@@ -80,4 +80,6 @@ JOBS = {
     "quotation_value_quantiles": analytics.quotation_value_quantiles,
     "top_quoted_items": analytics.top_quoted_items,
     "quotation_conversion_model": analytics.quotation_conversion_model,
+    "approval_queue": analytics.approval_queue,
+    "quotation_aging": analytics.quotation_aging,
 }

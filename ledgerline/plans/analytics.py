@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,3 +64,13 @@ def quotation_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that each recent submitted quotation is ordered, from a model of earlier ones."""
     t = SalesTables(spark, data_dir)
     return conversion_model.quotation_conversion_model(t.quotation, t.quotation_item, t.sales_order, t.customer_master)
+
+
+def approval_queue(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    """Quotations waiting in Pending Approval per company, with value and age."""
+    return analytics.approval_queue(SalesTables(spark, data_dir).quotation, as_of)
+
+
+def quotation_aging(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
+    """Open submitted quotations past validity per company and owner."""
+    return analytics.quotation_aging(SalesTables(spark, data_dir).quotation, as_of)
