@@ -4,8 +4,9 @@ The report is one lazy plan over whole tables:
 
 * headers are left-joined to their lines (a quotation without lines keeps one
   row with NULL line columns; lines naming no quotation drop out);
-* submitted order quantities are aggregated per (quotation, item) before they
-  meet the report rows, so the join sees one row per pair;
+* submitted order quantities are aggregated per (quotation, item) and listed
+  per quotation before they meet the report rows, so every join and the
+  window use the same partitioning by quotation and the lines move once;
 * the header net total is shown once per quotation, on its first line in
   (idx, line name) order, with a window partitioned by quotation;
 * rows come newest quotation first, then by name and line number.
@@ -149,28 +150,35 @@ def ordered_quantity(sales_order: DataFrame, quotation: DataFrame) -> DataFrame:
     )
 
 
+def ordered_by_quotation(ordered: DataFrame) -> DataFrame:
+    """Per quotation, the list of (item_code, ordered_qty) pairs ordered from it.
+
+    The list holds one entry per distinct item ordered against the quotation,
+    so it is bounded by the item catalogue, not by the number of orders.
+    """
+    return ordered.groupBy("quotation_name").agg(
+        F.collect_list(F.struct("item_code", "ordered_qty")).alias("_ordered")
+    )
+
+
 def attach_ordered(rows: DataFrame, ordered: DataFrame) -> DataFrame:
     """Give each report row the full ordered sum of its (quotation, item) pair.
 
     Item codes compare null-safely, so NULL matches NULL; rows with no pair
     get 0. Two lines with the same item both get the full sum, so adding up
     this column over such lines counts the order twice.
+
+    The join key is the quotation alone: report rows are already partitioned
+    by quotation (for the header join and the first-row window), so joining
+    the per-quotation list does not move them again; the item is then matched
+    inside the short list.
     """
-    o = ordered.select(
-        F.col("quotation_name").alias("_oq_quotation"),
-        F.col("item_code").alias("_oq_item"),
-        "ordered_qty",
-    )
-    cond = (F.col("quotation_name") == F.col("_oq_quotation")) & F.col("item_code").eqNullSafe(
-        F.col("_oq_item")
-    )
-    return (
-        rows.join(o, cond, "left")
-        .drop("_oq_quotation", "_oq_item")
-        .withColumn(
-            "ordered_qty", F.coalesce(F.col("ordered_qty"), F.lit(0).cast(ORDERED_QTY_TYPE))
-        )
-    )
+    joined = rows.join(ordered_by_quotation(ordered), "quotation_name", "left")
+    match = F.filter("_ordered", lambda o: o["item_code"].eqNullSafe(F.col("item_code")))
+    qty = F.try_element_at(match, F.lit(1))["ordered_qty"]
+    return joined.withColumn(
+        "ordered_qty", F.coalesce(qty, F.lit(0).cast(ORDERED_QTY_TYPE)).cast(ORDERED_QTY_TYPE)
+    ).drop("_ordered")
 
 
 def total_once(rows: DataFrame) -> DataFrame:
