@@ -12,23 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.report import ORDERED_QTY_TYPE, ordered_quantity
+from ledgerline.operators.report import attach_ordered, ordered_quantity
 from ledgerline.sources.tables import order_lines
 
 OPEN_STATUSES = ("Open", "Partially Ordered")
 
 
-def _pair_join(left: DataFrame, ordered: DataFrame, quotation_col: str = "quotation_name") -> DataFrame:
-    """Left join (quotation, item) pairs to their ordered quantity; NULL items match NULL."""
-    o = ordered.select(
-        F.col("quotation_name").alias("_oq_q"), F.col("item_code").alias("_oq_item"), "ordered_qty"
-    )
-    cond = (F.col(quotation_col) == F.col("_oq_q")) & F.col("item_code").eqNullSafe(F.col("_oq_item"))
-    return (
-        left.join(o, cond, "left")
-        .drop("_oq_q", "_oq_item")
-        .withColumn("ordered_qty", F.coalesce("ordered_qty", F.lit(0).cast(ORDERED_QTY_TYPE)))
-    )
+def _pair_join(left: DataFrame, ordered: DataFrame) -> DataFrame:
+    """Attach each (quotation, item) pair's ordered quantity; NULL items match NULL.
+
+    Joined through the per-quotation order list, so the rows keep their
+    partitioning by quotation.
+    """
+    return attach_ordered(left, ordered)
 
 
 def quotation_conversion_by_month(
@@ -102,10 +98,12 @@ def open_quotation_backlog(
 def over_ordered_lines(quotation: DataFrame, quotation_item: DataFrame, sales_order: DataFrame) -> DataFrame:
     """(quotation, item) pairs ordered beyond the quantity quoted on distinct lines."""
     names = quotation.select(F.col("name").alias("quotation_name"))
+    # Copies of a line share its parent, so deduplicating by (quotation, line)
+    # after the join reuses the partitioning by quotation.
     quoted = (
-        quotation_item.dropDuplicates(["name"])
-        .select(F.col("parent").alias("quotation_name"), "item_code", "qty")
+        quotation_item.select(F.col("parent").alias("quotation_name"), F.col("name").alias("line_name"), "item_code", "qty")
         .join(names, "quotation_name")
+        .dropDuplicates(["quotation_name", "line_name"])
         .groupBy("quotation_name", "item_code")
         .agg(F.sum("qty").cast("decimal(28,3)").alias("quoted_qty"))
     )
