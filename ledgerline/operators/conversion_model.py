@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.joins import join_bounded
 from ledgerline.operators.report import submitted_order_lines
 from ledgerline.policy import BLOCKED_ITEM_GROUP
 
@@ -57,7 +58,9 @@ def quotation_features(
     q = quotation.where(F.col("docstatus") == 1)
     base = F.col("base_grand_total").cast("double")
     net = F.col("net_total").cast("double")
-    feats = q.join(lines, "name", "left").join(customers, "party_name", "left").select(
+    # One customer can hold a large share of quotations: the per-customer side
+    # is broadcast after a size check instead of shuffled by customer.
+    feats = join_bounded(q.join(lines, "name", "left"), customers, "party_name", "left").select(
         "name",
         "transaction_date",
         *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CATEGORICAL],
