@@ -90,9 +90,10 @@ def walk_up(employee: DataFrame, through_users_only: bool) -> Walk:
             joined = materialize(joined, cut_lineage=True)
             running = not joined.where(F.col("how").isNull()).isEmpty()
         else:
-            # One job both caches the round and counts the walks still running.
+            # The probe stops at the first walk still running; the rest of the
+            # round is cached as the next round reads it.
             joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
-            running = joined.where(F.col("how").isNull()).count() > 0
+            running = not joined.where(F.col("how").isNull()).isEmpty()
         steps.append(
             joined.where(moved).select(
                 "start",
