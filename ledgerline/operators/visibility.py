@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.joins import join_bounded
+from ledgerline.functions.joins import bounded_side, join_bounded
 from ledgerline.functions.literals import literal_rows
 from ledgerline.operators import hierarchy, roles
 from ledgerline.policy import ADMINISTRATOR, DEFAULT_POLICY, NETWORK_ROLES, Policy
@@ -346,19 +346,21 @@ def network_sales_visibility(
     """(viewer, rule, doctype, name): the quotations and orders each panel viewer may list."""
     rules = sales_rules(spark, viewers, has_role)
     net = network_users(has_role)
-    team = panel_teams(spark, viewers, employee, has_role).withColumnRenamed("member", "owner")
-    emp = panel_employees(spark, viewers, employee)
+    # Each lookup side is counted once and reused for every document type.
+    team = bounded_side(panel_teams(spark, viewers, employee, has_role).withColumnRenamed("member", "owner"))
+    owners = F.broadcast(panel(spark, viewers).withColumnRenamed("viewer", "owner"))
+    managers = bounded_side(
+        panel_employees(spark, viewers, employee).select("viewer", F.col("employee").alias("account_manager"))
+    )
     parts = []
     for doctype, df in docs.items():
         d = df.select("name", "owner", "account_manager")
         everyone = for_panel(d, viewers).select("viewer", "name")
         outside = for_panel(owner_not_in(d, net), viewers).select("viewer", "name")
-        owned_team = join_bounded(d, team, "owner").select("viewer", "name")
-        owned = join_bounded(
-            d, panel(spark, viewers).withColumnRenamed("viewer", "owner"), "owner"
-        ).select(F.col("owner").alias("viewer"), "name")
+        owned_team = d.join(team, "owner").select("viewer", "name")
+        owned = d.join(owners, "owner").select(F.col("owner").alias("viewer"), "name")
         managed = (
-            join_bounded(d, emp.select("viewer", F.col("employee").alias("account_manager")), "account_manager")
+            d.join(managers, "account_manager")
             .where(F.col("owner").isNull() | (F.col("owner") != F.col("viewer")))
             .select("viewer", "name")
         )
