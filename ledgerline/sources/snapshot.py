@@ -4,7 +4,9 @@ Parquet has no row-level updates, so every change to a table is written as a
 whole new snapshot folder; the folder that was read is never overwritten.
 Folders go under the output root of the session: the `ledgerline.output.dir`
 setting if present, else the cluster's checkpoint folder (a shared, reliable
-location). Only a local session with neither gets a fresh temporary folder.
+location). Only a local session with neither gets a fresh temporary folder;
+on a cluster that is an error, since a machine-local folder would not be
+shared.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ def output_root(spark: SparkSession) -> str:
     shared = checkpoint_dir(spark)
     if shared:
         return shared.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            f"set {OUTPUT_DIR_SETTING} or spark.checkpoint.dir to a shared folder before running jobs that write"
+        )
     local = tempfile.mkdtemp(prefix="ledgerline-out-")
     spark.conf.set(OUTPUT_DIR_SETTING, local)
     return local
