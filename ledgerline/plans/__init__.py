@@ -49,6 +49,7 @@ JOBS = {
     "discount_policy_audit": rules.discount_policy_audit,
     "quotation_validity": rules.quotation_validity,
     "approval_routing": rules.approval_routing,
+    "discount_tier_exposure": rules.discount_tier_exposure,
     "document_nest": documents.document_nest,
     "document_parties": documents.document_parties,
     "party_address": documents.party_address,

@@ -78,3 +78,9 @@ def approval_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select(
         "name", "owner", "approval_limit", "routed", "new_workflow_state", "new_docstatus"
     )
+
+
+def discount_tier_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner tier and month, quotations reset, warned or noticed by the discount checks."""
+    t = SalesTables(spark, data_dir)
+    return rules.discount_tier_exposure(t.quotation, t.has_role)
