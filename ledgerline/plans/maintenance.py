@@ -60,8 +60,10 @@ def cascade_permission_type(
     """Remove a permission type from the types that declare it, with its grants there."""
     registry = SalesTables(spark, data_dir).doctype_registry
     new = grants.cascade_permission_type(registry, ptype)
-    back = write_snapshot(new, new_folder(spark, "doctype_registry"))
-    return grants.grant_rows(back).select("parent", "grant_name", "role", "permlevel", "perm_type")
+    folder = new_folder(spark, "doctype_registry")
+    back = write_snapshot(new, f"{folder}/registry")
+    remaining = grants.grant_rows(back).select("parent", "grant_name", "role", "permlevel", "perm_type")
+    return write_snapshot(remaining, f"{folder}/grants")
 
 
 def revoked_grant_counts(spark: SparkSession, data_dir: str, role: str = "Junior Sales - DMS") -> DataFrame:

@@ -10,9 +10,9 @@ classified by the first rule it breaks:
 
 Exact copies are found by grouping on every column with a count, so a row
 copied millions of times collapses during the map-side partial aggregation
-instead of landing in one task. Accepted rows are written once each;
-quarantined rows are written with their reason and, for duplicates, the
-number of extra copies, in the same pass (partitioned by outcome).
+instead of landing in one task. Accepted rows are written once each to a
+clean table; quarantined rows are written to a quarantine folder with their
+reason and, for duplicates, the number of extra copies.
 """
 
 from __future__ import annotations
@@ -90,10 +90,10 @@ def raw_document_load(
 ) -> DataFrame:
     """Load, classify and write each table; return the per-reason row counts.
 
-    Each table is written once, as ``<run>/<table>`` partitioned by outcome:
-    ``outcome=accepted`` holds the clean rows (reason 'ok'), and
-    ``outcome=quarantined`` the rejected rows with their reason and, for
-    duplicates, the number of extra copies.
+    Under a new run folder, accepted rows go to ``clean/<table>`` with the
+    table's own columns, and quarantined rows to ``quarantine/<table>`` with
+    their reason and, for duplicates, the number of extra copies. Both
+    writes read the classified rows from one cached pass.
     """
     run = new_folder(spark, "raw_load")
     quotation_names = read_table(spark, data_dir, "quotation").select("name")
@@ -102,19 +102,15 @@ def raw_document_load(
         df = read_table(spark, data_dir, table)
         classified = classify(table, df, quotation_names).persist(StorageLevel.MEMORY_AND_DISK)
         data_cols = df.columns
-        first_copies = classified.select(
+        classified.where(F.col("_reason") == "ok").select(*data_cols).write.mode("errorifexists").parquet(
+            f"{run}/clean/{table}"
+        )
+        rejected_first = classified.where(F.col("_reason") != "ok").select(
             *data_cols, F.col("_reason").alias("reason"), F.lit(1).cast("long").alias("copies")
         )
         extra_copies = classified.where(F.col("_copies") > 1).select(
             *data_cols, F.col("_extra_reason").alias("reason"), (F.col("_copies") - 1).cast("long").alias("copies")
         )
-        outcome = F.when(F.col("reason") == "ok", "accepted").otherwise("quarantined")
-        (
-            first_copies.unionByName(extra_copies)
-            .withColumn("outcome", outcome)
-            .write.mode("errorifexists")
-            .partitionBy("outcome")
-            .parquet(f"{run}/{table}")
-        )
+        rejected_first.unionByName(extra_copies).write.mode("errorifexists").parquet(f"{run}/quarantine/{table}")
         summaries.append(outcome_counts(table, classified))
     return reduce(DataFrame.unionByName, summaries)
