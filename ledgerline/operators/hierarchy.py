@@ -5,16 +5,16 @@ a single path that either reaches a top employee, falls off at a manager
 name that names nobody, or runs into a cycle. All hierarchy questions are
 answered from one batched walk that starts at every employee at once:
 
-* each round joins the frontier (one row per walk still running) to the
-  employee table to take one step up;
+* each round joins the frontier (one row per walk still running) to a table
+  of every employee's next few managers and takes up to that many steps;
 * the path walked so far travels with the row as a short array, so a
   revisit (a cycle) is detected without a global "visited" table;
 * the frontier is materialized each round and checkpointed every few
   rounds when the cluster names a checkpoint folder, which keeps the plan
   size bounded.
 
-The number of rounds is the length of the longest chain, not the number of
-employees. Subordinates are derived from the same upward walk: T is below S
+The number of rounds is the length of the longest chain divided by the
+steps per round, not the number of employees. Subordinates are derived from the same upward walk: T is below S
 exactly when the walk up from T reaches S.
 """
 
@@ -50,18 +50,43 @@ class Walk:
     ends: DataFrame
 
 
-def walk_up(employee: DataFrame, through_users_only: bool) -> Walk:
+# Managers looked up per round: each round advances up to this many steps.
+HOPS = 4
+
+
+def manager_chains(employee: DataFrame, hops: int = HOPS) -> DataFrame:
+    """(key, chain): each employee followed by up to `hops - 1` of its managers.
+
+    Each chain entry is (name, user, parent); the chain stops early at an
+    entry whose reports_to is NULL or names nobody. Built with `hops - 1`
+    joins of the employee table to itself.
+    """
+    emp = employee.select("name", F.col("user_id").alias("user"), F.col("reports_to").alias("parent"))
+    side = bounded_side(emp.select(F.col("name").alias("_k"), F.struct("name", "user", "parent").alias("_rec")))
+    chains = emp.select(
+        F.col("name").alias("key"),
+        F.col("parent").alias("_next"),
+        F.array(F.struct("name", "user", "parent")).alias("chain"),
+    )
+    for _ in range(hops - 1):
+        chains = chains.join(side, chains._next == side._k, "left").select(
+            "key",
+            F.col("_rec.parent").alias("_next"),
+            F.when(F.col("_rec").isNotNull(), F.array_append("chain", F.col("_rec"))).otherwise(F.col("chain")).alias("chain"),
+        )
+    return chains.select("key", "chain")
+
+
+def walk_up(employee: DataFrame, through_users_only: bool, hops: int = HOPS) -> Walk:
     """Walk up from every employee until top, dangling link or cycle.
 
     With `through_users_only`, the walk does not go past a node without a
     user (the start itself may lack one); that node is still recorded.
+    Each round looks up the chain starting at every running walk's next
+    manager and takes up to `hops` steps, stopping inside the chain where
+    the walk stops.
     """
-    emp = employee.select(
-        F.col("name").alias("_n_name"),
-        F.col("user_id").alias("_n_user"),
-        F.col("reports_to").alias("_n_parent"),
-    )
-    emp = bounded_side(emp)
+    chains = bounded_side(manager_chains(employee, hops).withColumnRenamed("key", "parent"))
     frontier = employee.select(
         F.col("name").alias("start"),
         F.col("name").alias("cur"),
@@ -74,17 +99,30 @@ def walk_up(employee: DataFrame, through_users_only: bool) -> Walk:
     rounds = 0
     while True:
         rounds += 1
-        joined = frontier.join(emp, frontier.parent == emp._n_name, "left")
-        moved = F.col("_n_name").isNotNull()
-        revisit = moved & F.array_contains(F.col("path"), F.col("_n_name"))
-        stop_user = moved & F.col("_n_user").isNull() if through_users_only else F.lit(False)
-        joined = joined.select(
-            "start", "cur", "parent", "dist", "path", "_n_name", "_n_user", "_n_parent",
+        joined = frontier.join(chains, "parent", "left")
+        names = F.transform("chain", lambda c: c["name"])
+        # Per chain entry: does the walk stop on reaching it?
+        revisits = F.transform(
+            "chain", lambda c, i: F.array_contains(F.concat("path", F.slice(names, 1, i)), c["name"])
+        )
+        no_user = F.transform("chain", lambda c: c["user"].isNull() if through_users_only else F.lit(False))
+        stops = F.transform(F.arrays_zip(revisits.alias("r"), no_user.alias("u")), lambda z: z["r"] | z["u"])
+        first_stop = F.array_position(stops, True)
+        size = F.size("chain")
+        taken = F.when(F.col("chain").isNull(), 0).when(first_stop > 0, first_stop).otherwise(size)
+        last = F.element_at("chain", F.greatest(taken, F.lit(1)).cast("int"))
+        how = (
             F.when(F.col("parent").isNull(), "top")
-            .when(~moved, "dangling")
-            .when(revisit, "cycle")
-            .when(stop_user, "no_user")
-            .alias("how"),
+            .when(F.col("chain").isNull() | (size == 0), "dangling")
+            .when((first_stop > 0) & F.element_at(revisits, F.greatest(first_stop, F.lit(1)).cast("int")), "cycle")
+            .when(first_stop > 0, "no_user")
+            .when((size < hops) & last["parent"].isNull(), "top")
+            .when(size < hops, "dangling")
+        )
+        joined = joined.select(
+            "start", "cur", "dist", "path", "chain",
+            taken.cast("int").alias("taken"),
+            how.alias("how"),
         )
         if rounds % CHECKPOINT_EVERY == 0:
             joined = materialize(joined, cut_lineage=True)
@@ -95,31 +133,30 @@ def walk_up(employee: DataFrame, through_users_only: bool) -> Walk:
             joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
             running = not joined.where(F.col("how").isNull()).isEmpty()
         steps.append(
-            joined.where(moved).select(
+            joined.where(F.col("taken") > 0)
+            .select("start", "dist", F.posexplode(F.slice("chain", 1, F.col("taken"))).alias("pos", "c"))
+            .select(
                 "start",
-                F.col("_n_name").alias("node"),
-                (F.col("dist") + 1).alias("dist"),
-                F.col("_n_user").alias("node_user"),
+                F.col("c.name").alias("node"),
+                (F.col("dist") + F.col("pos") + 1).alias("dist"),
+                F.col("c.user").alias("node_user"),
             )
         )
+        reached = F.element_at("chain", F.greatest(F.col("taken"), F.lit(1)))
         ends.append(
             joined.where(F.col("how").isNotNull()).select(
                 "start",
-                F.when(F.col("how").isin("top", "dangling"), F.col("cur"))
-                .otherwise(F.col("_n_name"))
-                .alias("last"),
-                F.when(F.col("how").isin("top", "dangling"), F.col("dist"))
-                .otherwise(F.col("dist") + 1)
-                .alias("dist"),
+                F.when(F.col("taken") == 0, F.col("cur")).otherwise(reached["name"]).alias("last"),
+                (F.col("dist") + F.col("taken")).alias("dist"),
                 "how",
             )
         )
         frontier = joined.where(F.col("how").isNull()).select(
             "start",
-            F.col("_n_name").alias("cur"),
-            F.col("_n_parent").alias("parent"),
-            (F.col("dist") + 1).alias("dist"),
-            F.array_append(F.col("path"), F.col("_n_name")).alias("path"),
+            F.element_at("chain", -1)["name"].alias("cur"),
+            F.element_at("chain", -1)["parent"].alias("parent"),
+            (F.col("dist") + F.col("taken")).alias("dist"),
+            F.concat("path", F.transform("chain", lambda c: c["name"])).alias("path"),
         )
         if not running:
             break

@@ -109,3 +109,57 @@ def test_walk_matches_brute_force_on_random_graphs(spark, rows):
     subs, mgrs = brute_force(rows)
     assert {(r.employee, r.user) for r in hierarchy.subordinates(emp).collect()} == subs
     assert {(r.employee, r.user) for r in hierarchy.managers(emp).collect()} == mgrs
+
+
+def brute_depth(rows):
+    """(employee, root, depth, dangling, in_cycle) and cycle lengths by plain walking."""
+    by_name = {n: r for n, _, r in rows}
+    depth, cycles = {}, {}
+    for start in by_name:
+        seen, cur, steps = [start], start, 0
+        while True:
+            parent = by_name[cur]
+            if parent is None:
+                depth[start] = (cur, steps, False, False)
+                break
+            if parent not in by_name:
+                depth[start] = (cur, steps, True, False)
+                break
+            steps += 1
+            if parent in seen:
+                depth[start] = (None, None, False, True)
+                if parent == start:
+                    cycles[start] = steps
+                break
+            seen.append(parent)
+            cur = parent
+    return depth, cycles
+
+
+@st.composite
+def long_graphs(draw):
+    n = draw(st.integers(min_value=1, max_value=14))
+    names = [f"E{i}" for i in range(n)]
+    rows = []
+    for i, name in enumerate(names):
+        # Mostly point to the previous employee, so chains run longer than one round.
+        if i > 0 and draw(st.booleans()):
+            parent = names[i - 1]
+        else:
+            parent = draw(st.one_of(st.none(), st.sampled_from(names + ["MISSING"])))
+        user = draw(st.one_of(st.none(), st.sampled_from(["u1", "u2", name.lower()])))
+        rows.append((name, user, parent))
+    return rows
+
+
+@settings(max_examples=20, deadline=None)
+@given(rows=long_graphs())
+def test_depth_cycles_and_closures_on_long_chains(spark, rows):
+    emp = _employees(spark, rows)
+    depth, cycles = brute_depth(rows)
+    got = {r.employee: (r.root, r.depth, r.dangling, r.in_cycle) for r in hierarchy.hierarchy_depth(emp).collect()}
+    assert got == depth
+    assert {r.employee: r.cycle_length for r in hierarchy.reporting_cycles(emp).collect()} == cycles
+    subs, mgrs = brute_force(rows)
+    assert {(r.employee, r.user) for r in hierarchy.subordinates(emp).collect()} == subs
+    assert {(r.employee, r.user) for r in hierarchy.managers(emp).collect()} == mgrs
