@@ -9,10 +9,13 @@ never global.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.report import attach_ordered, ordered_quantity
+from ledgerline.functions.joins import join_bounded
+from ledgerline.operators.report import attach_ordered, ordered_quantity, submitted_order_lines
 from ledgerline.sources.tables import order_lines
 
 OPEN_STATUSES = ("Open", "Partially Ordered")
@@ -228,3 +231,36 @@ def quotation_aging(quotation: DataFrame, as_of) -> DataFrame:
         F.coalesce(F.sum("base_grand_total"), F.lit(0)).cast("decimal(28,2)").alias("overdue_value"),
         F.max(F.datediff(F.lit(as_of), F.col("valid_till"))).cast("int").alias("max_days_overdue"),
     )
+
+
+def sales_person_performance(
+    quotation: DataFrame, sales_order: DataFrame, customer_master: DataFrame
+) -> DataFrame:
+    """Submitted quotation value credited to sales persons by their team share, per month.
+
+    Each customer's sales team splits credit by allocated percentage. Per
+    (sales_person, month): the quotations credited, the credited quoted value
+    (base grand total times the share) and the credited value of those
+    quotations that a submitted order names. Customer teams are a counted
+    broadcast, so a large customer does not concentrate rows.
+    """
+    shares = customer_master.select(F.col("name").alias("party_name"), F.explode("sales_team").alias("st")).select(
+        "party_name",
+        F.col("st.sales_person").alias("sales_person"),
+        # Percent to share by multiplying, which keeps decimals exact.
+        (F.col("st.allocated_percentage").cast("decimal(9,4)") * F.lit(Decimal("0.01"))).alias("share"),
+    ).where(F.col("sales_person").isNotNull())
+    ordered = submitted_order_lines(sales_order).select(F.col("prevdoc_docname").alias("name")).distinct()
+    q = (
+        quotation.where(F.col("docstatus") == 1)
+        .select("name", "party_name", "base_grand_total", F.trunc("transaction_date", "month").alias("month"))
+        .join(ordered.withColumn("is_ordered", F.lit(True)), "name", "left")
+    )
+    credited = join_bounded(q, shares, "party_name").withColumn(
+        "credit", F.coalesce(F.col("base_grand_total"), F.lit(0)) * F.col("share")
+    )
+    return credited.groupBy("sales_person", "month").agg(
+        F.count(F.lit(1)).alias("n_quotations"),
+        F.sum("credit").cast("decimal(28,2)").alias("credited_value"),
+        F.sum(F.when(F.col("is_ordered"), F.col("credit")).otherwise(0)).cast("decimal(28,2)").alias("credited_ordered_value"),
+    )

@@ -83,4 +83,5 @@ JOBS = {
     "quotation_conversion_model": analytics.quotation_conversion_model,
     "approval_queue": analytics.approval_queue,
     "quotation_aging": analytics.quotation_aging,
+    "sales_person_performance": analytics.sales_person_performance,
 }

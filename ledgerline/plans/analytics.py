@@ -74,3 +74,9 @@ def approval_queue(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(
 def quotation_aging(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 12, 31)) -> DataFrame:
     """Open submitted quotations past validity per company and owner."""
     return analytics.quotation_aging(SalesTables(spark, data_dir).quotation, as_of)
+
+
+def sales_person_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotation value credited to each sales person by team share, per month, quoted and ordered."""
+    t = SalesTables(spark, data_dir)
+    return analytics.sales_person_performance(t.quotation, t.sales_order, t.customer_master)
