@@ -14,8 +14,8 @@ answered from one batched walk that starts at every employee at once:
   size bounded.
 
 The number of rounds is the length of the longest chain divided by the
-steps per round, not the number of employees. Subordinates are derived from the same upward walk: T is below S
-exactly when the walk up from T reaches S.
+steps per round, not the number of employees. Subordinates are derived from
+the same upward walk: T is below S exactly when the walk up from T reaches S.
 """
 
 from __future__ import annotations
