@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, mixing, packing, quality_classifier, quality_rules, topk_search, url_filter
+from ledgerline.llm import chat, mixing, packing, quality_classifier, quality_rules, shingle_join, topk_search, url_filter
 from ledgerline.llm.tables import corpus_table
 
 # Weights of the sources in code point order, repeating, and how often a
@@ -76,3 +76,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 highest integer inner products for every twentieth vector."""
     vectors = topk_search.usable_vectors(corpus_table(spark, base_dir, "embeddings"), 64)
     return topk_search.top_k(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return shingle_join.near_duplicates(corpus_table(spark, base_dir, "documents"))
