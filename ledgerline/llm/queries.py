@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, mixing, packing, quality_classifier, quality_rules, shingle_join, topk_search, url_filter
+from ledgerline.llm import chat, line_dedup, mixing, packing, quality_classifier, quality_rules, shingle_join, topk_search, url_filter
 from ledgerline.llm.tables import corpus_table
 
 # Weights of the sources in code point order, repeating, and how often a
@@ -81,3 +81,9 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return shingle_join.near_duplicates(corpus_table(spark, base_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's text with repeated lines taken out, and how many went."""
+    documents = corpus_table(spark, base_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(documents, removed="n_removed")

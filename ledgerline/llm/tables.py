@@ -23,25 +23,29 @@ def written(df: DataFrame, kind: str) -> DataFrame:
     return table_snapshot(df, kind)[1]
 
 
-def likely_in(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """Rows of `df` whose `key` is probably in the one column of `keys`.
+def mark_likely(df: DataFrame, key: str, keys: DataFrame, mark: str) -> DataFrame:
+    """Add whether a row's `key` is probably in the one column of `keys`.
 
-    Every true member stays; some others may, so an exact join has to follow.
-    It spares that join's shuffle most rows. The keys are held as bits in a
-    table of fixed size, so it can be broadcast however many keys there are.
+    True for every member, and for some others too, so an exact join has to
+    follow; it spares that join's shuffle most rows. The keys are held as bits
+    in a table of fixed size, so it can be broadcast however many keys there
+    are. A null key is never marked.
     """
-    name = keys.columns[0]
-    spot = F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(CELLS * 64))
     cells = (
-        keys.select(spot.alias("_s"))
-        .groupBy(F.shiftright("_s", 6).cast("int").alias("_cell"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(_s % 64 as int))")).alias("_bits"))
+        keys.select(F.pmod(F.xxhash64(F.col(keys.columns[0]).cast("long")), F.lit(CELLS * 64)).alias("_spot"))
+        .groupBy(F.shiftright("_spot", 6).cast("int").alias("_cell"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(_spot % 64 as int))")).alias("_bits"))
     )
-    own = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(CELLS * 64))
+    own = F.when(F.col(key).isNotNull(), F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(CELLS * 64)))
     return (
         df.withColumn("_own", own)
         .withColumn("_cell", F.shiftright("_own", 6).cast("int"))
-        .join(F.broadcast(cells), "_cell")
-        .where(F.expr("shiftright(_bits, cast(_own % 64 as int)) & 1L") == 1)
+        .join(F.broadcast(cells), "_cell", "left")
+        .withColumn(mark, F.coalesce(F.expr("shiftright(_bits, cast(_own % 64 as int)) & 1L") == 1, F.lit(False)))
         .drop("_own", "_cell", "_bits")
     )
+
+
+def likely_in(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Only the rows that `mark_likely` marks."""
+    return mark_likely(df, key, keys, "_likely").where("_likely").drop("_likely")
