@@ -125,22 +125,33 @@ def train(documents: DataFrame, labels: DataFrame, how: Training = Training()) -
     return QualityModel(mean[:-1].astype(np.float32), float(mean[-1]))
 
 
-def score(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """(doc_id, score): the chance that the label is 1, from the whole text.
+def chances(texts: list[str | None], weights: np.ndarray, constant: float) -> np.ndarray:
+    """Scores of several texts; a null or empty one gets that of the constant alone."""
+    sums = [weights[at].sum(dtype=np.float64) * SCALE / max(1, len(at)) for at in feature_indices(texts)]
+    return 1 / (1 + np.exp(-np.clip(np.array(sums) + constant, -35, 35)))
 
-    A null or empty text gets the score of the constant alone.
-    """
+
+def score(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """(doc_id, score): the chance that the label is 1, from the whole text."""
     sent = documents.sparkSession.sparkContext.broadcast((model.weights, model.constant))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, constant = sent.value
         for batch in batches:
             for part in pieces(batch, "text"):
-                sums = [
-                    weights[at].sum(dtype=np.float64) * SCALE / max(1, len(at))
-                    for at in feature_indices(part.column(1).to_pylist())
-                ]
-                chance = 1 / (1 + np.exp(-np.clip(np.array(sums) + constant, -35, 35)))
+                chance = chances(part.column(1).to_pylist(), *sent.value)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(chance)], names=["doc_id", "score"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(scores, "doc_id long, score double")
+
+
+def accepted(documents: DataFrame, model: QualityModel, least: float) -> DataFrame:
+    """The rows of `documents`, with all columns, whose text scores at least `least`."""
+    sent = documents.sparkSession.sparkContext.broadcast((model.weights, model.constant))
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch, "text"):
+                texts = part.column(part.schema.get_field_index("text")).to_pylist()
+                yield part.filter(pa.array(chances(texts, *sent.value) >= least))
+
+    return documents.mapInArrow(good, documents.schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, line_dedup, mixing, packing, quality_classifier, quality_rules, shingle_join, topk_search, url_filter
+from ledgerline.llm import chat, line_dedup, mixing, packing, pitman_yor, quality_classifier, quality_rules, shingle_join, topk_search, url_filter
 from ledgerline.llm.tables import corpus_table
 
 # Weights of the sources in code point order, repeating, and how often a
@@ -87,3 +87,9 @@ def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's text with repeated lines taken out, and how many went."""
     documents = corpus_table(spark, base_dir, "documents").select("doc_id", "text")
     return line_dedup.without_repeated_lines(documents, removed="n_removed")
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probabilities of every document; a seventh of the ids is never learned from."""
+    documents = corpus_table(spark, base_dir, "documents").select("doc_id", "text", (_bucket(7) == 2).alias("held_out"))
+    return pitman_yor.scores(documents)
