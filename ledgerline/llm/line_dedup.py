@@ -3,7 +3,7 @@
 A line is compared in lower case and with single spaces. Its shingles are the
 runs of `SHINGLE` characters. `BANDS` bands of `ROWS` minimum hashes each put
 lines into buckets; two lines with a similarity of 0.8 share a bucket with a
-chance of 0.997. In each bucket every line is held against the bucket's first
+chance of 0.995, with one of 0.85 of 0.9994, and unrelated lines hardly ever. In each bucket every line is held against the bucket's first
 one by the exact Jaccard similarity of their shingles, and a distributed
 union-find joins the links. Of each group the first line stays, in order of
 doc_id and place; the others go, and nothing else in a text changes.
@@ -26,8 +26,8 @@ from ledgerline.llm.components import connected_components
 from ledgerline.llm.tables import likely_in, mark_likely, written
 from ledgerline.llm.text import ODD, mixed, pieces, word_hashes
 
-SHINGLE = 5
-BANDS, ROWS = 8, 3
+SHINGLE = 8
+BANDS, ROWS = 10, 4
 SEEDS = np.random.default_rng(5).integers(1, 2**32, (2, BANDS * ROWS), np.uint32) | np.uint32(1)
 
 
@@ -118,23 +118,22 @@ def similar_lines(documents: DataFrame, lines: DataFrame, least: float) -> DataF
     pairs = written(candidate_pairs(lines), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     # One place where each content is found, and the line that stands there.
-    places = (
+    spot = F.xxhash64("doc_id", "place")
+    places = written(
         likely_in(lines.select("doc_id", "place", "content").where("doc_id is not null"), "content", wanted)
         .join(wanted, "content", "left_semi")
         .groupBy("content")
         .agg(F.min(F.struct("doc_id", "place")).alias("at"))
         .select("content", "at.*")
+        .withColumn("spot", spot),
+        "places",
     )
-    places = written(places, "places")
-    found = (
-        likely_in(documents.select("doc_id", "text"), "doc_id", places.select("doc_id"))
-        .join(places.groupBy("doc_id").agg(F.collect_list(F.struct("place", "content")).alias("own")), "doc_id")
-        .select(F.split("text", "\n").alias("texts"), "own")
-        .select(F.explode(F.expr("transform(own, x -> struct(x.content as content, texts[x.place] as line))")).alias("x"))
-        .select("x.*")
-        .dropDuplicates(["content"])
+    texts = likely_in(documents.select("doc_id", "text"), "doc_id", places.select("doc_id"))
+    each = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).withColumn("spot", spot)
+    found = written(
+        likely_in(each, "spot", places.select("spot")).drop("spot").join(places.drop("spot"), ["doc_id", "place"]).select("content", "line"),
+        "lines",
     )
-    found = written(found, "lines")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
