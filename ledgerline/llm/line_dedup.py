@@ -106,11 +106,14 @@ def signed_lines(documents: DataFrame, min_words: int) -> DataFrame:
 def candidate_pairs(lines: DataFrame) -> DataFrame:
     """(a, b): each line's content with the first one of every bucket that it is in."""
     each = lines.select("content", F.explode("buckets").alias("bucket"))
-    shared = written(
-        each.groupBy("bucket").agg(F.min("content").alias("b"), F.max("content").alias("last")).where("b != last").select("bucket", "b"),
-        "buckets",
-    )
-    return likely_in(each, "bucket", shared.select("bucket")).join(shared, "bucket").where("content != b").select(F.col("content").alias("a"), "b").distinct()
+    # Most buckets hold one line. Three bytes of each line's hash tell that, and
+    # are all that has to move for them; two lines have the same in one of 16
+    # million cases.
+    mark = F.col("content").bitwiseAND(0xFFFFFF).cast("int")
+    several = each.groupBy("bucket").agg(F.min(mark).alias("least"), F.max(mark).alias("most")).where("least != most").select("bucket")
+    members = written(likely_in(each, "bucket", written(several, "buckets")).distinct(), "members")
+    firsts = members.groupBy("bucket").agg(F.min("content").alias("b"))
+    return members.join(firsts, "bucket").where("content != b").select(F.col("content").alias("a"), "b").distinct()
 
 
 def similar_lines(documents: DataFrame, lines: DataFrame, least: float) -> DataFrame:
