@@ -14,7 +14,8 @@ another, given all others. After some sweeps the predictive probabilities of
 several are averaged.
 
 Word counts cover all training text and stay in tables that Spark groups and
-joins; texts travel as word numbers with a vocabulary for each block. What is
+joins, where a 64-bit hash stands for a word; texts travel as word numbers with
+a vocabulary for each block. What is
 held in one place has a fixed size: the frequent words in their contexts.
 """
 
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import written
-from ledgerline.llm.text import pieces, words_of
+from ledgerline.llm.text import pieces, word_hashes, words_of
 
 END = b""  # closes every text; no word is empty
 FREQUENT, CONTEXTS = 1 << 14, 64
@@ -121,7 +122,7 @@ def contexts_of(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.where(inside, tokens[np.maximum(last, 0)], CONTEXTS)
 
 
-NUMBERED = "block long, doc_id long, held_out boolean, tokens binary, words array<binary>, counts array<long>, events array<long>, times array<long>"
+NUMBERED = "block long, doc_id long, held_out boolean, tokens binary, words array<long>, counts array<long>, events array<long>, times array<long>"
 
 
 def numbered_texts(documents: DataFrame, frequent: list[bytes]) -> DataFrame:
@@ -132,7 +133,7 @@ def numbered_texts(documents: DataFrame, frequent: list[bytes]) -> DataFrame:
     """
     sent = documents.sparkSession.sparkContext.broadcast(frequent)
     longs = pa.list_(pa.int64())
-    types = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.list_(pa.binary()), longs, longs, longs]
+    types = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), longs, longs, longs, longs]
     names = [c.split()[0] for c in NUMBERED.split(", ")]
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +154,7 @@ def numbered_texts(documents: DataFrame, frequent: list[bytes]) -> DataFrame:
                 n = len(rows)
                 columns = [
                     [block] * (n + 1), [*part.column(0).to_pylist(), None], [*part.column(1).to_pylist(), None],
-                    [*(r.tobytes() for r in rows), None], [None] * n + [list(known)],
+                    [*(r.tobytes() for r in rows), None], [None] * n + [word_hashes(list(known)).view(np.int64)],
                     [None] * n + [np.bincount(tokens, minlength=len(known))], [None] * n + [events.astype(np.int64)], [None] * n + [times],
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
@@ -177,7 +178,7 @@ def word_probabilities(words: DataFrame, n: int, kinds: int, how: Sampling) -> D
                 p = (customers - d * tables + fresh) / (how.strength + n)
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(p), pa.array(tables * 1.0)], names=["word", "customers", "p", "tables"])
 
-        return words.mapInArrow(seated, "word binary, customers long, p double, tables double")
+        return words.mapInArrow(seated, "word long, customers long, p double, tables double")
 
     total = float(kinds)
     for _ in range(2):
@@ -221,11 +222,12 @@ def scores(documents: DataFrame, how: Sampling = Sampling()) -> DataFrame:
     n, kinds = words.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.count_if(F.col("customers") > 0)).first()
     probable = written(word_probabilities(words, n, kinds, how), "probable")
 
-    place = {w: i for i, w in enumerate(frequent)}
+    hashes = word_hashes(frequent).view(np.int64).tolist()
+    place = {w: i for i, w in enumerate(hashes)}
     parent = np.zeros(FREQUENT + 1)
-    known = documents.sparkSession.createDataFrame([(w,) for w in frequent], "word binary")
+    known = documents.sparkSession.createDataFrame([(w,) for w in hashes], "word long")
     for row in probable.join(F.broadcast(known), "word").collect():
-        parent[place[bytes(row.word)]] = row.p
+        parent[place[row.word]] = row.p
     parent[FREQUENT] = max(1 - parent.sum(), 1e-12)
     events = blocks.select(F.explode(F.arrays_zip("events", "times")).alias("x")).groupBy("x.events").agg(F.sum("x.times").alias("times"))
     events = events.orderBy("events").toPandas().to_numpy(np.int64).reshape(-1, 2)
