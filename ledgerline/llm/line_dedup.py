@@ -1,10 +1,11 @@
 """Keeping one of every group of lines that are nearly the same.
 
-A line is compared in lower case and with single spaces. Its shingles are the
-runs of `SHINGLE` characters. `BANDS` bands of `ROWS` minimum hashes each put
+A line is compared in lower case and with single spaces. Its signature
+comes from its runs of `SHINGLE` characters, which are long enough that
+unrelated lines share few. `BANDS` bands of `ROWS` minimum hashes each put
 lines into buckets; two lines with a similarity of 0.8 share a bucket with a
-chance of 0.995, with one of 0.85 of 0.9994, and unrelated lines hardly ever. In each bucket every line is held against the bucket's first
-one by the exact Jaccard similarity of their shingles, and a distributed
+chance of 0.995, with one of 0.7 of 0.93, and unrelated lines hardly ever. In each bucket every line is held against the bucket's first
+one by the exact Jaccard similarity of their runs of `COMPARED` characters, and a distributed
 union-find joins the links. Of each group the first line stays, in order of
 doc_id and place; the others go, and nothing else in a text changes.
 
@@ -27,6 +28,7 @@ from ledgerline.llm.tables import likely_in, mark_likely, written
 from ledgerline.llm.text import ODD, mixed, pieces, word_hashes
 
 SHINGLE = 8
+COMPARED = 5
 BANDS, ROWS = 10, 4
 SEEDS = np.random.default_rng(5).integers(1, 2**32, (2, BANDS * ROWS), np.uint32) | np.uint32(1)
 
@@ -72,7 +74,7 @@ def band_hashes(lines: list[str]) -> np.ndarray:
 
 def jaccard(a: str, b: str) -> float:
     """Similarity of two plain lines' shingle sets."""
-    first, second = ({s[i : i + SHINGLE] for i in range(max(1, len(s) - SHINGLE + 1))} for s in (a, b))
+    first, second = ({s[i : i + COMPARED] for i in range(max(1, len(s) - COMPARED + 1))} for s in (a, b))
     return len(first & second) / len(first | second)
 
 
