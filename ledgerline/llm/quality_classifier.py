@@ -26,6 +26,8 @@ FEATURES = 1 << 18
 SCALE = 30.0
 # Kinds of feature that aren't hashes of words: a word's last byte, and a word said twice running.
 ENDING, AGAIN = np.uint64(1 << 40), mixed(np.array([1 << 41], np.uint64))[0]
+# The place after all features and the constant, for the number of rows; and what a weight of one is as a whole number.
+ROWS, UNIT = FEATURES + 1, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -111,17 +113,19 @@ def train(documents: DataFrame, labels: DataFrame, how: Training = Training()) -
         for batch in batches:
             own += zip(feature_indices(batch.column(0).to_pylist()), batch.column(1).to_pylist())
         if own:
-            weights = follow_the_leader(own, how)
-            yield pa.RecordBatch.from_pydict({"n": [len(own)], "weights": [weights.astype(np.float32).tobytes()]})
-
-    # Sorted, since the order in which rows arrive would change the weights.
+            weights = np.rint(follow_the_leader(own, how) * (len(own) * UNIT)).astype(np.int64)
+            used = np.flatnonzero(weights)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(used, ROWS)), pa.array(np.append(weights[used], len(own)))], names=["feature", "weight"]
+            )
+
+    # Sorted, since the order in which rows arrive would change the weights;
+    # added as whole numbers, since the order of adding would change a fraction.
     dealt = rows.repartition(how.tasks, F.xxhash64("doc_id")).sortWithinPartitions("doc_id").select("text", "label")
-    fitted = dealt.mapInArrow(fit, "n long, weights binary").collect()
-    if not fitted:
-        return QualityModel(np.zeros(FEATURES, np.float32), 0.0)
-    total = sum(r.n for r in fitted)
-    # Summed in a fixed order: addition of floats depends on it.
-    mean = sum(np.frombuffer(r.weights, np.float32) * (r.n / total) for r in sorted(fitted, key=lambda r: bytes(r.weights)))
+    sums = dealt.mapInArrow(fit, "feature long, weight long").groupBy("feature").agg(F.sum("weight").alias("weight")).toPandas()
+    total = np.zeros(ROWS + 1)
+    total[sums["feature"].to_numpy(np.int64)] = sums["weight"].to_numpy(np.int64)
+    mean = total[:ROWS] / (max(1, total[ROWS]) * UNIT)
     return QualityModel(mean[:-1].astype(np.float32), float(mean[-1]))
 
 
