@@ -4,8 +4,9 @@ A line is compared in lower case and with single spaces. Its signature
 comes from its runs of `SHINGLE` characters, which are long enough that
 unrelated lines share few. `BANDS` bands of `ROWS` minimum hashes each put
 lines into buckets; two lines with a similarity of 0.8 share a bucket with a
-chance of 0.995, with one of 0.7 of 0.93, and unrelated lines hardly ever. In each bucket every line is held against the bucket's first
-one by the exact Jaccard similarity of their runs of `COMPARED` characters, and a distributed
+chance of 0.995, with one of 0.7 of 0.93, and unrelated lines hardly ever. In
+each bucket every line is held against the bucket's first one by the exact
+Jaccard similarity of their runs of `COMPARED` characters, and a distributed
 union-find joins the links. Of each group the first line stays, in order of
 doc_id and place; the others go, and nothing else in a text changes.
 
@@ -175,12 +176,14 @@ def surplus_lines(documents: DataFrame, least: float, min_words: int) -> DataFra
 def without_repeated_lines(documents: DataFrame, least: float = 0.8, min_words: int = 5, removed: str | None = None) -> DataFrame:
     """`documents` with one line of each group left; `removed` names a column for the number taken out."""
     surplus = written(surplus_lines(documents, least, min_words), "surplus")
-    columns = [F.col(f"`{c}`") for c in documents.columns if c != "text"]
-    marked = mark_likely(documents, "doc_id", surplus.select("doc_id"), "_marked")
-    # Most documents lose nothing and needn't be moved to find that out.
-    touched = marked.where("_marked").join(surplus.select(F.col("doc_id").alias("_id"), F.col("places").alias("_places")), F.col("doc_id") == F.col("_id"), "left")
-    rest = marked.where("not _marked").withColumn("_places", F.lit(None).cast("array<int>"))
-    kept = F.expr("case when _places is null then text else array_join(filter(split(text, '\\n'), (line, i) -> not array_contains(_places, i)), '\\n') end")
-    count = [F.coalesce(F.size("_places"), F.lit(0)).alias(removed)] if removed else []
-    whole = touched.drop("_id").unionByName(rest)
-    return whole.select(*columns, kept.alias("text"), *count).select(*documents.columns, *([removed] if removed else []))
+    # Other columns travel in one, so that their names can't clash with those used here.
+    others = [c for c in documents.columns if c not in ("doc_id", "text")]
+    packed = F.struct(F.lit(0), *[F.col(f"`{c}`").alias(c) for c in others]).alias("others")
+    marked = mark_likely(documents.select("doc_id", "text", packed), "doc_id", surplus.select("doc_id"), "marked")
+    # Most documents lose little or nothing, and those needn't be moved to find that out.
+    touched = marked.where("marked").join(surplus, "doc_id", "left")
+    rest = marked.where("not marked").withColumn("places", F.lit(None).cast("array<int>"))
+    kept = F.expr("if(places is null, text, array_join(filter(split(text, '\n'), (line, i) -> not array_contains(places, i)), '\n'))")
+    columns = {"doc_id": F.col("doc_id"), "text": kept} | {c: F.col("others").getField(c) for c in others}
+    count = [F.greatest(F.size("places"), F.lit(0)).alias(removed)] if removed else []
+    return touched.unionByName(rest).select(*[columns[c].alias(c) for c in documents.columns], *count)

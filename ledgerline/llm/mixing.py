@@ -106,8 +106,6 @@ def repetitions(sizes: DataFrame, weights: list[float], epochs: float, seed: int
 def mixed_documents(documents: DataFrame, weights: list[float], epochs: float, seed: int = 17) -> DataFrame:
     """The documents of the mix: each as many times as it enters, with its own columns."""
     times = repetitions(document_sizes(documents), weights, epochs, seed).where("times > 0").select("doc_id", "times")
-    return (
-        documents.join(times.dropDuplicates(["doc_id"]), "doc_id")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
-        .select(*documents.columns)
-    )
+    # The row travels in one column, so that its names can't clash.
+    rows = documents.select("doc_id", F.struct("*").alias("row")).join(times.dropDuplicates(["doc_id"]), "doc_id")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
