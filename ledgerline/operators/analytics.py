@@ -250,6 +250,8 @@ def sales_person_performance(
         # Percent to share by multiplying, which keeps decimals exact.
         (F.col("st.allocated_percentage").cast("decimal(9,4)") * F.lit(Decimal("0.01"))).alias("share"),
     ).where(F.col("sales_person").isNotNull())
+    # A team may list a person twice; the quotation still counts once.
+    shares = shares.groupBy("party_name", "sales_person").agg(F.sum("share").alias("share"))
     ordered = submitted_order_lines(sales_order).select(F.col("prevdoc_docname").alias("name")).distinct()
     q = (
         quotation.where(F.col("docstatus") == 1)

@@ -1,8 +1,9 @@
 -- Submitted quotation value credited to sales persons by team share, per month.
 WITH shares AS (
-    SELECT c.name AS party_name, st.sales_person, st.allocated_percentage::DECIMAL(9,4) * 0.01::DECIMAL(3,2) AS share
+    SELECT c.name AS party_name, st.sales_person, sum(st.allocated_percentage::DECIMAL(9,4) * 0.01::DECIMAL(3,2)) AS share
     FROM (SELECT name, unnest(sales_team) AS st FROM customer_master) c
     WHERE st.sales_person IS NOT NULL
+    GROUP BY 1, 2
 ), ordered AS (
     SELECT DISTINCT it.prevdoc_docname AS name
     FROM (SELECT unnest(items) AS it FROM sales_order WHERE docstatus = 1) s

@@ -32,3 +32,13 @@ def test_markup_characters_are_escaped(spark):
     # Made-up text with markup characters, to check escaping.
     df = spark.createDataFrame([('<b>Tom & "Jerry"</b>',)], "t string")
     assert df.select(html_escape(F.col("t"))).first()[0] == "&lt;b&gt;Tom &amp; &quot;Jerry&quot;&lt;/b&gt;"
+
+
+def test_a_proforma_invoice_states_only_what_its_order_stores(spark, sf0001):
+    t = SalesTables(spark, sf0001)
+    # An order made up for the test.
+    order = t.sales_order.limit(1).withColumns({"name": F.lit("ORD-1"), "grand_total": F.lit(250).cast("decimal(18,2)"), "currency": F.lit("SAR")})
+    nothing = t.quotation.where("false")
+    text = documents.documents.quotation_print_render(nothing, t.quotation_item, order, t.company, t.address).first().document
+    assert "to pay <b>250.00 SAR</b>" in text and "Proforma invoice ORD-1" in text
+    assert "tax added" not in text and "reduced by" not in text and "goods" not in text
