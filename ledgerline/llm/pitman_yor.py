@@ -3,40 +3,42 @@
 The hierarchy has two levels of restaurants over a uniform distribution of all
 known words, the end of a text and one unknown word:
 
-* the restaurant of all words, and
-* one for each context, all of which have it as their parent. The context of
-  a word is the last very frequent word before it in its document. These
-  restaurants serve the frequent words, and one dish that stands for all
-  others, among which the parent then decides.
-
-Who sits where is sampled: the customers of a dish are seated anew, one after
-another, given all others. After some sweeps the predictive probabilities of
-several are averaged.
-
-Word counts cover all training text and stay in tables that Spark groups and
-joins, where a 64-bit hash stands for a word; texts travel as word numbers with
-a vocabulary for each block. What is
-held in one place has a fixed size: the frequent words in their contexts.
+* one restaurant for each context, which is the word before; a text begins
+  after the end of another. Its customers are the words that follow there.
+* the restaurant of all words, their parent. Its customers are the tables that
+  the contexts have opened, so a word counts by the contexts it follows rather
+  than by how often it does.
+
+Who sits where is sampled: in each sweep the customers of a dish are seated
+anew, one after another, given all others, and then the parent's. After some
+sweeps the predictive probabilities of several are averaged.
+
+Word and pair counts cover all training text and stay in tables that Spark
+groups and joins, where a 64-bit hash stands for a word; texts travel in blocks
+of word numbers, each with its vocabulary. A pair that occurs once always has
+one table, so only repeated pairs are seated; the others follow from the words'
+counts.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import written
 from ledgerline.llm.text import pieces, word_hashes, words_of
 
 END = b""  # closes every text; no word is empty
-FREQUENT, CONTEXTS = 1 << 14, 64
 BLOCK_BYTES = 16_000_000
+# Rows handed to Spark at once.
+ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -49,9 +51,8 @@ class Sampling:
     seed: int = 3
 
 
-def discount(counts: np.ndarray) -> float:
-    """The usual estimate from the dishes that one and two customers have."""
-    once, twice = (counts == 1).sum(), (counts == 2).sum()
+def discount(once: int, twice: int) -> float:
+    """The usual estimate from the numbers of dishes that one and two customers have."""
     return float(np.clip(once / max(1, once + 2 * twice), 0.1, 0.9))
 
 
@@ -76,132 +77,137 @@ def seat(customers: np.ndarray, fresh: np.ndarray, d: float, random: np.random.G
     return out
 
 
-def sampled_restaurants(
-    restaurant: np.ndarray, customers: np.ndarray, parent: np.ndarray, how: Sampling, random: np.random.Generator, tables: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One sweep over the dishes of many restaurants.
+BLOCK = {
+    "block": pa.int64(), "doc_ids": pa.list_(pa.int64()), "held_out": pa.list_(pa.bool_()), "lengths": pa.list_(pa.int64()),
+    "tokens": pa.binary(), "words": pa.list_(pa.int64()), "counts": pa.list_(pa.int64()),
+}
+BLOCK_COLUMNS = "block long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, tokens binary, words array<long>, counts array<long>"
 
-    Returns tables, each dish's own probability, and the weight that each
-    restaurant leaves to its parent.
-    """
-    d = discount(customers)
-    size = np.bincount(restaurant, customers)
-    total = np.bincount(restaurant, tables, len(size))
-    tables = seat(customers, (how.strength + d * np.maximum(total[restaurant] - tables, 0)) * parent, d, random)
-    total = np.bincount(restaurant, tables, len(size))
-    own = (customers - d * tables) / (how.strength + size[restaurant])
-    return tables, own, (how.strength + d * total) / (how.strength + size)
 
+def numbered_texts(documents: DataFrame) -> DataFrame:
+    """A row for each block of texts: its word numbers, its vocabulary and the vocabulary's counts in training text."""
 
-def frequent_words(documents: DataFrame) -> list[bytes]:
-    """The end token and the words that are frequent in most blocks of the training text.
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for part in pieces(batch, "text", BLOCK_BYTES):
+                known, each = {END: 0}, []
+                for text in part.column(2).to_pylist():
+                    each.append(np.array([known.setdefault(w, len(known)) for w in [*words_of(text), END]], np.int32))
+                tokens, lengths = np.concatenate(each), np.array([len(x) for x in each])
+                learned = np.repeat(~part.column(1).to_numpy(zero_copy_only=False), lengths)
+                row = [
+                    block, part.column(0).to_pylist(), part.column(1).to_pylist(), lengths, tokens.tobytes(),
+                    word_hashes(list(known)).view(np.int64), np.bincount(tokens[learned], minlength=len(known)),
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, BLOCK.values())], names=list(BLOCK))
+                block += 1
 
-    Each block names its own most frequent words with their counts.
+    return documents.select("doc_id", "held_out", "text").mapInArrow(number, BLOCK_COLUMNS)
+
+
+def pairs_of(tokens: np.ndarray, held_out: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct pairs: contexts, words, counts in training text, and the place of each token's pair.
+
+    Every text ends with the end token, so the token before a text's first is one.
     """
+    before = np.concatenate([[0], tokens[:-1]]).astype(np.int64)
+    pairs, place = np.unique(before << 32 | tokens, return_inverse=True)
+    times = np.bincount(place[np.repeat(~held_out, lengths)], minlength=len(pairs))
+    return pairs >> 32, pairs & 0xFFFFFFFF, times, place
+
+
+def unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens, held_out and lengths of a block's row of Arrow values."""
+    return (
+        np.frombuffer(row["tokens"].as_buffer(), np.int32),
+        row["held_out"].values.to_numpy(zero_copy_only=False).astype(bool),
+        row["lengths"].values.to_numpy(),
+    )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def block_pairs(texts: DataFrame) -> DataFrame:
+    """(block, at, context, word, times): every block's distinct pairs with their counts in its training text."""
+    names = ["block", "at", "context", "word", "times"]
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, "text", BLOCK_BYTES):
-                own: Counter[bytes] = Counter()
-                for text in part.column(0).to_pylist():
-                    own.update(words_of(text))
-                top = own.most_common(2 * FREQUENT)
-                yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.binary()), pa.array([c for _, c in top], pa.int64())], names=["word", "n"])
+            for i in range(len(batch)):
+                row = {c: batch.column(c)[i] for c in batch.schema.names}
+                context, word, times, _ = pairs_of(*unpacked(row))
+                words = row["words"].values.to_numpy()
+                for start in range(0, len(context), ROWS):
+                    cut = slice(start, start + ROWS)
+                    at = np.arange(start, start + len(context[cut]))
+                    columns = [np.full(len(at), row["block"].as_py()), at, words[context[cut]], words[word[cut]], times[cut]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
-    rows = documents.where("not held_out").select("text").mapInArrow(count, "word binary, n long")
-    top = rows.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT - 1).collect()
-    return [*(bytes(r.word) for r in top), END]
+    return texts.select("block", "held_out", "lengths", "tokens", "words").mapInArrow(pairs, ", ".join(f"{c} long" for c in names))
 
 
-def contexts_of(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The number of the last context word before each token in its text, or `CONTEXTS`."""
-    place = np.arange(len(tokens))
-    last = np.maximum.accumulate(np.where(tokens < CONTEXTS, place, -1))
-    last = np.concatenate([[-1], last[:-1]])
-    inside = last >= np.repeat(starts, np.diff(np.append(starts, len(tokens))))
-    return np.where(inside, tokens[np.maximum(last, 0)], CONTEXTS)
+def seated(rows: DataFrame, how: Sampling, sweep: int) -> DataFrame:
+    """`rows` with `tables` drawn anew, from `customers` and the weight `fresh` of a new table."""
+    names = rows.columns
 
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng([how.seed, sweep, TaskContext.get().partitionId()])
+        for batch in batches:
+            customers, fresh, d = (batch.column(c).to_numpy() for c in ("customers", "fresh", "discount"))
+            tables = seat(customers, fresh, d[0], random) if len(batch) else customers
+            yield pa.RecordBatch.from_arrays([pa.array(tables, pa.int64()) if c == "tables" else batch.column(c) for c in names], names=names)
 
-NUMBERED = "block long, doc_id long, held_out boolean, tokens binary, words array<long>, counts array<long>, events array<long>, times array<long>"
+    return rows.mapInArrow(draw, rows.schema).drop("fresh", "discount")
 
 
-def numbered_texts(documents: DataFrame, frequent: list[bytes]) -> DataFrame:
-    """Texts as word numbers, and a row for each block with its vocabulary and counts.
+def sums_by_word(pairs: DataFrame, column: str) -> DataFrame:
+    """(word, followed, follows): sums of a column over the pairs that have the word as context, and as word."""
+    nothing = F.lit(0).cast("long")
+    first = pairs.select(F.col("context").alias("word"), F.col(column).alias("followed"), nothing.alias("follows"))
+    second = pairs.select("word", nothing.alias("followed"), F.col(column).alias("follows"))
+    return first.union(second).groupBy("word").agg(F.sum("followed").alias("followed"), F.sum("follows").alias("follows"))
 
-    Frequent words have the same numbers everywhere, the rest are numbered
-    within a block. Counts are those of the training text.
-    """
-    sent = documents.sparkSession.sparkContext.broadcast(frequent)
-    longs = pa.list_(pa.int64())
-    types = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), longs, longs, longs, longs]
-    names = [c.split()[0] for c in NUMBERED.split(", ")]
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for part in pieces(batch, "text", BLOCK_BYTES):
-                known = {w: i for i, w in enumerate(sent.value)}
-                rows = []
-                for text in part.column(2).to_pylist():
-                    own = words_of(text)
-                    own.append(END)
-                    rows.append(np.array([known.setdefault(w, len(known)) for w in own], np.int32))
-                learned = [r for r, held in zip(rows, part.column(1).to_pylist()) if not held]
-                tokens = np.concatenate([np.empty(0, np.int32), *learned])
-                starts = np.cumsum([0, *map(len, learned)])[:-1]
-                pairs = contexts_of(tokens, starts) * (FREQUENT + 1) + np.minimum(tokens, FREQUENT) if len(tokens) else tokens
-                events, times = np.unique(pairs, return_counts=True)
-                n = len(rows)
-                columns = [
-                    [block] * (n + 1), [*part.column(0).to_pylist(), None], [*part.column(1).to_pylist(), None],
-                    [*(r.tobytes() for r in rows), None], [None] * n + [word_hashes(list(known)).view(np.int64)],
-                    [None] * n + [np.bincount(tokens, minlength=len(known))], [None] * n + [events.astype(np.int64)], [None] * n + [times],
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
-                block += 1
+def sampled_model(counts: DataFrame, pairs: DataFrame, how: Sampling) -> tuple[DataFrame, DataFrame, float]:
+    """Sample both levels from the words' counts (word, n) and the repeated pairs (context, word, customers).
 
-    return documents.select("doc_id", "held_out", "text").mapInArrow(number, NUMBERED)
-
-
-def word_probabilities(words: DataFrame, n: int, kinds: int, how: Sampling) -> DataFrame:
-    """(word, customers, p): averaged predictive probabilities of the word restaurant."""
-    once, twice = words.agg(F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
-    d = float(np.clip(once / max(1, once + 2 * twice), 0.1, 0.9))
-
-    def sweep(total: float, samples: int):
-        def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            random = np.random.default_rng([how.seed, TaskContext.get().partitionId()])
-            for batch in batches:
-                customers = batch.column(1).to_numpy()
-                fresh = np.full(len(customers), (how.strength + d * total) / (kinds + 1))
-                tables = sum(seat(customers, fresh, d, random) for _ in range(samples)) / samples
-                p = (customers - d * tables + fresh) / (how.strength + n)
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(p), pa.array(tables * 1.0)], names=["word", "customers", "p", "tables"])
-
-        return words.mapInArrow(seated, "word long, customers long, p double, tables double")
-
-    total = float(kinds)
-    for _ in range(2):
-        total = sweep(total, 1).agg(F.sum("tables")).first()[0] or 0.0
-    return sweep(total, how.samples).select("word", "customers", "p")
-
-
-def context_model(events: np.ndarray, parent: np.ndarray, how: Sampling) -> np.ndarray:
-    """Probability of each frequent word, and of any other, in each context."""
-    random = np.random.default_rng(how.seed)
-    restaurant, dish, customers = events[:, 0] // (FREQUENT + 1), events[:, 0] % (FREQUENT + 1), events[:, 1]
-    mean, tables = np.zeros((CONTEXTS + 1, FREQUENT + 1)), np.ones(len(events), np.int64)
-    for sweep in range(how.burn_in + how.samples):
-        if len(events):
-            tables, own, rest = sampled_restaurants(restaurant, customers, parent[dish], how, random, tables)
-        if sweep >= how.burn_in:
-            dense = np.tile(parent, (CONTEXTS + 1, 1))
-            if len(events):
-                seen = np.flatnonzero(np.bincount(restaurant, minlength=CONTEXTS + 1))
-                dense[seen] *= rest[seen, None]
-                dense[restaurant, dish] += own
-            mean += dense / how.samples
-    return mean
+    Returns (word, n, p, rest), (context, word, taken) and the contexts'
+    discount. For each sample, `p` has the word's probability in the parent and
+    `rest` the weight that the word, as a context, leaves to the parent;
+    `taken` is the pair's average number of tables.
+    """
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    n, kinds = counts.agg(zero(F.sum("n")), F.count_if(F.col("n") > 0)).first()
+    repeated, twice = pairs.agg(zero(F.sum("customers")), F.count_if(F.col("customers") == 2)).first()
+    d = discount(n - repeated, twice)
+    # Pairs that occur once: what a word's count has left, in either role.
+    alone = counts.join(sums_by_word(pairs, "customers"), "word", "left").select(
+        "word", "n", (F.col("n") - zero("followed")).alias("one_followed"), (F.col("n") - zero("follows")).alias("one_follows")
+    )
+    pairs = pairs.select("context", "word", "customers", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("taken"))
+    words = written(alone.withColumn("tables", F.least("n", F.lit(1)).cast("long")), "words")
+    parent_d, total, kept = None, kinds, []
+    for sweep in range(how.burn_in + how.samples + 1):
+        if sweep:
+            contexts = words.select(F.col("word").alias("context"), "opened")
+            rows = pairs.join(contexts, "context").join(words.select("word", p.alias("p")), "word")
+            fresh = (how.strength + d * (F.col("opened") - F.col("tables"))) * F.col("p")
+            rows = seated(rows.select("context", "word", "customers", "tables", "taken", fresh.alias("fresh"), F.lit(d).alias("discount")), how, 2 * sweep)
+            taken = F.col("taken") + (F.col("tables") if sweep > how.burn_in else 0)
+            pairs = written(rows.withColumn("taken", taken), "pairs")
+        words = words.select("word", "n", "one_followed", "one_follows", "tables").join(sums_by_word(pairs, "tables"), "word", "left")
+        words = words.withColumn("customers", F.col("one_follows") + zero("follows")).withColumn("opened", F.col("one_followed") + zero("followed"))
+        if parent_d is None:
+            parent_d = discount(*words.agg(F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first())
+        fresh = (how.strength + parent_d * (total - F.col("tables"))) / (kinds + 1)
+        words = words.drop("followed", "follows").withColumn("fresh", fresh.cast("double")).withColumn("discount", F.lit(parent_d))
+        words = written(seated(words, how, 2 * sweep + 1), "words")
+        customers, total = words.agg(zero(F.sum("customers")), zero(F.sum("tables"))).first()
+        uniform = (how.strength + parent_d * total) / (kinds + 1)
+        p = (F.col("customers") - parent_d * F.col("tables") + uniform) / (how.strength + customers)
+        if sweep > how.burn_in:
+            kept.append(words.select("word", "n", F.struct(F.lit(sweep).alias("sweep"), p.alias("p"), (how.strength + d * F.col("opened")).alias("rest")).alias("x")))
+    samples = reduce(DataFrame.union, kept).groupBy("word", "n").agg(F.sort_array(F.collect_list("x")).alias("x"))
+    return samples.select("word", "n", "x.p", "x.rest"), pairs.select("context", "word", (F.col("taken") / how.samples).alias("taken")), d
 
 
 def scores(documents: DataFrame, how: Sampling = Sampling()) -> DataFrame:
@@ -214,44 +220,55 @@ def scores(documents: DataFrame, how: Sampling = Sampling()) -> DataFrame:
     unknown word.
     """
     documents = documents.select(F.col("doc_id").cast("long"), F.coalesce("held_out", F.lit(False)).alias("held_out"), F.col("text").cast("string"))
-    frequent = frequent_words(documents)
-    texts = written(numbered_texts(documents, frequent), "numbered")
-    blocks = texts.where("words is not null")
-    entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "entry")).select("block", "number", "entry.*")
-    words = written(entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("customers")), "words")
-    n, kinds = words.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.count_if(F.col("customers") > 0)).first()
-    probable = written(word_probabilities(words, n, kinds, how), "probable")
-
-    hashes = word_hashes(frequent).view(np.int64).tolist()
-    place = {w: i for i, w in enumerate(hashes)}
-    parent = np.zeros(FREQUENT + 1)
-    known = documents.sparkSession.createDataFrame([(w,) for w in hashes], "word long")
-    for row in probable.join(F.broadcast(known), "word").collect():
-        parent[place[row.word]] = row.p
-    parent[FREQUENT] = max(1 - parent.sum(), 1e-12)
-    events = blocks.select(F.explode(F.arrays_zip("events", "times")).alias("x")).groupBy("x.events").agg(F.sum("x.times").alias("times"))
-    events = events.orderBy("events").toPandas().to_numpy(np.int64).reshape(-1, 2)
-    sent = documents.sparkSession.sparkContext.broadcast((np.log10(context_model(events, parent, how)), np.log10(parent[FREQUENT])))
-
-    def score(rows: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        in_context, others = sent.value
-        at = vocabulary["number"].to_numpy()
-        count, p = np.zeros(len(at), np.int64), np.zeros(len(at))
-        count[at], p[at] = vocabulary["customers"].to_numpy(), vocabulary["p"].to_numpy()
-        base, log_p = np.log10((count + 1) / (n + kinds + 1)), np.log10(p) - others
-        each = [np.frombuffer(x.as_buffer(), np.int32) for x in rows["tokens"]]
-        starts = np.cumsum([0, *map(len, each)])[:-1]
-        tokens = np.concatenate(each)
-        own = in_context[contexts_of(tokens, starts), np.minimum(tokens, FREQUENT)] + np.where(tokens >= FREQUENT, log_p[tokens], 0)
+    texts = written(numbered_texts(documents), "numbered")
+    entries = texts.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "entry")).select("block", "at", F.col("entry.words").alias("word"), "entry.counts")
+    counts = written(entries.groupBy("word").agg(F.sum("counts").alias("n")), "counts")
+    n, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+
+    same = Window.partitionBy("context", "word").orderBy("block")
+    everywhere = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A block knows by itself of pairs that occur nowhere else, once or never.
+    shared = written(
+        block_pairs(texts)
+        .select("*", F.sum("times").over(everywhere).alias("customers"), (F.row_number().over(same) == 1).alias("first"))
+        .where("customers > 1 or customers > times")
+        .drop("times"),
+        "shared_pairs",
+    )
+    words, pairs, d = sampled_model(counts, shared.where("first and customers > 1").select("context", "word", "customers"), how)
+    own = F.col("customers") - d * F.coalesce("taken", F.lit(1.0))
+    none = F.lit(None).cast("array<double>")
+    found = (
+        entries.join(words, "word")
+        .select(F.col("block").alias("of"), F.lit(False).alias("pair"), F.col("at").cast("long").alias("at"), F.col("n").cast("double").alias("value"), "p", "rest")
+        .union(shared.join(pairs, ["context", "word"], "left").select("block", F.lit(True), "at", own, none, none))
+    )
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        row = {c: block[c][0] for c in block.column_names}
+        tokens, held_out, lengths = unpacked(row)
+        context, word, times, place = pairs_of(tokens, held_out, lengths)
+        of_pair = found["pair"].to_numpy()
+        at, value = found["at"].to_numpy(), found["value"].to_numpy()
+        numbers = at[~of_pair]
+        count = np.zeros(len(numbers))
+        count[numbers] = value[~of_pair]
+        customers = np.where(times == 1, 1 - d, 0.0)
+        customers[at[of_pair]] = value[of_pair]
+        p, rest = np.empty((2, len(numbers), how.samples))
+        for out, name in ((p, "p"), (rest, "rest")):
+            out[numbers] = np.concatenate([c.flatten().to_numpy() for c in found[name].chunks]).reshape(-1, how.samples)
+        parent = sum(rest[context, k] * p[word, k] for k in range(how.samples)) / how.samples
+        each = np.log10((customers + parent) / (how.strength + count[context]))
+        base = np.log10((count + 1) / (n + kinds + 1))
+        starts = np.cumsum(lengths) - lengths
         total = lambda x: pa.array(np.add.reduceat(x, starts))
         return pa.table({
-            "doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": pa.array([len(x) for x in each], pa.int64()),
-            "n_known": total((count[tokens] > 0).astype(np.int64)), "train_tokens": pa.array([n] * len(each), pa.int64()),
-            "base_score": total(base[tokens]), "score": total(own),
+            "doc_id": row["doc_ids"].values, "held_out": pa.array(held_out), "n_tokens": pa.array(lengths, pa.int64()),
+            "n_known": total((count[tokens] > 0).astype(np.int64)), "train_tokens": pa.array([n] * len(lengths), pa.int64()),
+            "base_score": total(base[tokens]), "score": total(each[place]),
         })
 
-    looked_up = entries.select("block", "number", F.col("words").alias("word")).join(probable, "word").select(F.col("block").alias("of"), "number", "customers", "p")
-    rows = texts.where("tokens is not null").select("block", "doc_id", "held_out", "tokens")
-    return rows.groupBy("block").cogroup(looked_up.groupBy("of")).applyInArrow(
+    return texts.select("block", "doc_ids", "held_out", "lengths", "tokens").groupBy("block").cogroup(found.groupBy("of")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -181,6 +181,17 @@ def test_language_model_beats_unigrams_on_held_out_texts(spark, rows):
     assert empty.n_tokens == 1 and math.isfinite(empty.score)
 
 
+def test_language_model_learns_every_context(spark):
+    # Made-up pairs: 400 equally frequent words, each always followed by its own other word.
+    texts = [f"left{i} right{i}" for i in range(400) for _ in range(4)]
+    right = [f"left{i} right{i}" for i in range(400)]
+    crossed = [f"left{i} right{(i + 1) % 400}" for i in range(400)]
+    rows = [(i, t, i >= len(texts)) for i, t in enumerate(texts + right + crossed)]
+    got = {r.doc_id: r.score for r in pitman_yor.scores(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    first = len(texts)
+    assert all(got[first + i] > got[first + 400 + i] + 1 for i in range(400))
+
+
 def test_empty_tables_give_empty_results(spark):
     none = frame(spark, [])
     assert shingle_join.near_duplicates(none).count() == 0
