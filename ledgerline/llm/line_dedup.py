@@ -6,9 +6,11 @@ unrelated lines share few. `BANDS` bands of `ROWS` minimum hashes each put
 lines into buckets; two lines with a similarity of 0.8 share a bucket with a
 chance of 0.995, with one of 0.7 of 0.93, and unrelated lines hardly ever. In
 each bucket every line is held against the bucket's first one by the exact
-Jaccard similarity of their runs of `COMPARED` characters, and a distributed
-union-find joins the links. Of each group the first line stays, in order of
-doc_id and place; the others go, and nothing else in a text changes.
+Jaccard similarity of their runs of `COMPARED` characters. Where that leaves a
+bucket in several groups, as with variants of a template, its lines are
+compared with each other, in blocks of bounded length. A distributed union-find
+joins the links. Of each group the first line stays, in order of doc_id and
+place; the others go, and nothing else in a text changes.
 
 Lines with fewer than `min_words` words are no copies of anything. A text may
 end up empty, but every document stays. Null texts stay null. Rows that share
@@ -25,12 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.shingle_join import bitmap, overlap_bound
 from ledgerline.llm.tables import likely_in, mark_likely, written
 from ledgerline.llm.text import ODD, mixed, pieces, word_hashes
 
 SHINGLE = 8
 COMPARED = 5
 BANDS, ROWS = 10, 4
+# Most lines, on average, of a block whose lines are all compared.
+BLOCK = 500
 SEEDS = np.random.default_rng(5).integers(1, 2**32, (2, BANDS * ROWS), np.uint32) | np.uint32(1)
 
 
@@ -73,12 +78,40 @@ def band_hashes(lines: list[str]) -> np.ndarray:
     return out.view(np.int64)
 
 
-def jaccard(a: str, b: str) -> float:
-    """Similarity of two plain lines' shingle sets."""
-    first, second = ({s[i : i + COMPARED] for i in range(max(1, len(s) - COMPARED + 1))} for s in (a, b))
+def runs(line: str) -> set[str]:
+    """The runs of characters by which a plain line is compared."""
+    return {line[i : i + COMPARED] for i in range(max(1, len(line) - COMPARED + 1))}
+
+
+def jaccard(first: set[str], second: set[str]) -> float:
+    """Similarity of two sets."""
     return len(first & second) / len(first | second)
 
 
+def connecting_pairs(lines: list[str], groups: list[int], first: int, least: float) -> list[tuple[int, int]]:
+    """Places of similar plain lines that connect the given groups.
+
+    Compared are the lines before place `first` with those from there on, or
+    all where `first` is 0. Lines that are connected by now aren't compared.
+    """
+    sets = [runs(line) for line in lines]
+    sizes = np.array([len(s) for s in sets])
+    maps = np.array([bitmap(np.fromiter(map(hash, s), np.int64, len(s)).view(np.uint64)) for s in sets])
+    group, links = np.unique(groups, return_inverse=True)[1], []
+    for i in range(first, len(lines)):
+        others = slice(0, first or i)
+        bound = overlap_bound(sizes[others], maps[others], sizes[i], maps[i])
+        may_link = bound >= (least - 1e-9) * (sizes[others] + sizes[i] - bound)
+        left = np.flatnonzero(may_link & (group[others] != group[i]))
+        while len(left):
+            j, left = left[0], left[1:]
+            if jaccard(sets[i], sets[j]) >= least:
+                group[group == group[i]] = group[j]
+                links.append((i, int(j)))
+                left = left[group[left] != group[i]]
+    return links
+
+
 def signed_lines(documents: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, place, content, buckets) of every line with enough words.
 
@@ -106,22 +139,67 @@ def signed_lines(documents: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def candidate_pairs(lines: DataFrame) -> DataFrame:
-    """(a, b): each line's content with the first one of every bucket that it is in."""
+def bucket_members(lines: DataFrame) -> DataFrame:
+    """(content, bucket) for the buckets that several lines are in."""
     each = lines.select("content", F.explode("buckets").alias("bucket"))
     # Most buckets hold one line. Three bytes of each line's hash tell that, and
     # are all that has to move for them; two lines have the same in one of 16
     # million cases.
     mark = F.col("content").bitwiseAND(0xFFFFFF).cast("int")
     several = each.groupBy("bucket").agg(F.min(mark).alias("least"), F.max(mark).alias("most")).where("least != most").select("bucket")
-    members = written(likely_in(each, "bucket", written(several, "buckets")).distinct(), "members")
-    firsts = members.groupBy("bucket").agg(F.min("content").alias("b"))
-    return members.join(firsts, "bucket").where("content != b").select(F.col("content").alias("a"), "b").distinct()
+    return written(likely_in(each, "bucket", written(several, "buckets")).distinct(), "members")
+
+
+def links_within_buckets(members: DataFrame, links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between lines that share a bucket and that `links` don't connect.
+
+    `texts` has the (content, line) of all members. A large bucket is cut into
+    blocks, and every two of them meet.
+    """
+    groups = connected_components(links).withColumnRenamed("node", "content")
+    grouped = written(
+        members.join(groups, "content", "left").select("bucket", "content", F.coalesce("component", "content").alias("component")), "grouped"
+    )
+    # Two lines have been compared already. Several bands often have the same lines in a bucket.
+    apart = (
+        grouped.groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("content")).alias("print"))
+        .where("n > 2 and low != high")
+        .groupBy("n", "print")
+        .agg(F.min("bucket").alias("bucket"))
+        .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    )
+    meetings = (
+        grouped.join(apart, "bucket")
+        .join(texts, "content")
+        .withColumn("block", F.pmod(F.xxhash64("content"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .groupBy("bucket", F.least("block", "other").alias("from"), F.greatest("block", "other").alias("to"))
+        .agg(F.collect_list(F.struct("block", "content", "component", "line")).alias("lines"))
+        .select("from", "to", "lines")
+    )
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                rows = sorted(batch.column(2)[i].as_py(), key=lambda x: (x["block"], x["content"]))
+                first = sum(x["block"] == batch.column(0)[i].as_py() for x in rows)
+                if batch.column(0)[i] == batch.column(1)[i]:
+                    first = 0
+                elif first == 0:
+                    continue
+                found = connecting_pairs([plain(x["line"]) for x in rows], [x["component"] for x in rows], first, least)
+                both = [pa.array([rows[pair[k]]["content"] for pair in found], pa.int64()) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays(both, names=["a", "b"])
+
+    return meetings.mapInArrow(connect, "a long, b long")
 
 
 def similar_lines(documents: DataFrame, lines: DataFrame, least: float) -> DataFrame:
-    """Those candidate pairs whose exact similarity is at least `least`."""
-    pairs = written(candidate_pairs(lines), "pairs")
+    """(a, b): links that connect lines in a common bucket whose exact similarity is at least `least`."""
+    members = bucket_members(lines)
+    firsts = members.groupBy("bucket").agg(F.min("content").alias("b"))
+    pairs = written(members.join(firsts, "bucket").where("content != b").select(F.col("content").alias("a"), "b").distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     # One place where each content is found, and the line that stands there.
     spot = F.xxhash64("doc_id", "place")
@@ -144,14 +222,16 @@ def similar_lines(documents: DataFrame, lines: DataFrame, least: float) -> DataF
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-            yield batch.select(["a", "b"]).filter(pa.array([jaccard(plain(x or ""), plain(y or "")) >= least for x, y in both], pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array([jaccard(runs(plain(x)), runs(plain(y))) >= least for x, y in both], pa.bool_()))
 
-    return (
+    links = written(
         pairs.join(found.select(F.col("content").alias("a"), F.col("line").alias("a_line")), "a")
         .join(found.select(F.col("content").alias("b"), F.col("line").alias("b_line")), "b")
         .select("a", "b", "a_line", "b_line")
-        .mapInArrow(verified, "a long, b long")
+        .mapInArrow(verified, "a long, b long"),
+        "links_to_first",
     )
+    return links.union(links_within_buckets(members, links, found, least))
 
 
 def surplus_lines(documents: DataFrame, least: float, min_words: int) -> DataFrame:

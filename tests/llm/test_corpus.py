@@ -74,6 +74,15 @@ def test_repeated_and_nearly_repeated_lines_stay_once(spark, rows):
     assert got[0].text is None and got[10].text == rows[10][1]
 
 
+def test_near_copies_among_variants_of_a_template_stay_once(spark):
+    # Made-up lines: the same beginning, an own end, and a copy of each with one other letter.
+    lines = [f"{sentence(5, 14)} {sentence(1000 + i, 6)}" for i in range(300)]
+    copies = [line[:20] + "#" + line[21:] for line in lines]
+    table = frame(spark, [(i, t, "s", "", "") for i, t in enumerate(lines + copies)])
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table).collect()}
+    assert all(got[300 + i] == "" for i in range(300))
+
+
 def test_mix_meets_its_targets(spark, rows):
     got = mixing.repetitions(mixing.document_sizes(frame(spark, rows)), [5.0, 2.0, 1.0], 3.0).collect()
     again = mixing.repetitions(mixing.document_sizes(frame(spark, rows)), [5.0, 2.0, 1.0], 3.0).collect()
