@@ -12,8 +12,8 @@ compared with each other, in blocks of bounded length. A distributed union-find
 joins the links. Of each group the first line stays, in order of doc_id and
 place; the others go, and nothing else in a text changes.
 
-Lines with fewer than `min_words` words are no copies of anything. A text may
-end up empty, but every document stays. Null texts stay null. Rows that share
+Lines with fewer than `min_chars` characters are no copies of anything; words
+don't count, as many scripts don't space them. A text may end up empty, but every document stays. Null texts stay null. Rows that share
 a doc_id are one document, and rows without one lose no lines.
 """
 
@@ -112,8 +112,8 @@ def connecting_pairs(lines: list[str], groups: list[int], first: int, least: flo
     return links
 
 
-def signed_lines(documents: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, place, content, buckets) of every line with enough words.
+def signed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
+    """(doc_id, place, content, buckets) of every line that is long enough.
 
     `content` is a hash of the plain line: equal lines are one item from here on.
     """
@@ -125,11 +125,11 @@ def signed_lines(documents: DataFrame, min_words: int) -> DataFrame:
                 ids, places, lines = [], [], []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     for place, line in enumerate((text or "").split("\n")):
-                        words = line.lower().split()
-                        if len(words) >= min_words:
+                        line = plain(line)
+                        if len(line) >= min_chars:
                             ids.append(doc_id)
                             places.append(place)
-                            lines.append(" ".join(words))
+                            lines.append(line)
                 content = word_hashes([line.encode("utf-8", "surrogatepass") for line in lines]).view(np.int64)
                 buckets = pa.FixedSizeListArray.from_arrays(band_hashes(lines).ravel(), BANDS).cast(schema.types[3])
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(content), buckets], schema=schema)
@@ -234,9 +234,9 @@ def similar_lines(documents: DataFrame, lines: DataFrame, least: float) -> DataF
     return links.union(links_within_buckets(members, links, found, least))
 
 
-def surplus_lines(documents: DataFrame, least: float, min_words: int) -> DataFrame:
+def surplus_lines(documents: DataFrame, least: float, min_chars: int) -> DataFrame:
     """(doc_id, places): the lines of each document that repeat an earlier one."""
-    lines = written(signed_lines(documents, min_words), "signed_lines")
+    lines = written(signed_lines(documents, min_chars), "signed_lines")
     groups = connected_components(similar_lines(documents, lines, least)).withColumnRenamed("node", "content")
     grouped = (
         lines.select("doc_id", "place", "content")
@@ -253,9 +253,9 @@ def surplus_lines(documents: DataFrame, least: float, min_words: int) -> DataFra
     )
 
 
-def without_repeated_lines(documents: DataFrame, least: float = 0.8, min_words: int = 5, removed: str | None = None) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, least: float = 0.8, min_chars: int = 11, removed: str | None = None) -> DataFrame:
     """`documents` with one line of each group left; `removed` names a column for the number taken out."""
-    surplus = written(surplus_lines(documents, least, min_words), "surplus")
+    surplus = written(surplus_lines(documents, least, min_chars), "surplus")
     # Other columns travel in one, so that their names can't clash with those used here.
     others = [c for c in documents.columns if c not in ("doc_id", "text")]
     packed = F.struct(F.lit(0), *[F.col(f"`{c}`").alias(c) for c in others]).alias("others")

@@ -83,6 +83,13 @@ def test_near_copies_among_variants_of_a_template_stay_once(spark):
     assert all(got[300 + i] == "" for i in range(300))
 
 
+def test_repeated_lines_of_few_words_or_without_spaces_stay_once(spark):
+    repeated = ["版权所有，未经许可不得转载。", "無断転載を禁じます。詳しくはこちら", "All rights reserved"]
+    table = frame(spark, [(i, "\n".join([*repeated, f"{i}"]), "s", "", "") for i in range(3)])
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table).collect()}
+    assert got == {0: "\n".join([*repeated, "0"]), 1: "1", 2: "2"}
+
+
 def test_mix_meets_its_targets(spark, rows):
     got = mixing.repetitions(mixing.document_sizes(frame(spark, rows)), [5.0, 2.0, 1.0], 3.0).collect()
     again = mixing.repetitions(mixing.document_sizes(frame(spark, rows)), [5.0, 2.0, 1.0], 3.0).collect()
