@@ -3,8 +3,9 @@
 A line is compared in lower case and with single spaces. Its signature
 comes from its runs of `SHINGLE` characters, which are long enough that
 unrelated lines share few. `BANDS` bands of `ROWS` minimum hashes each put
-lines into buckets; two lines with a similarity of 0.8 share a bucket with a
-chance of 0.995, with one of 0.7 of 0.93, and unrelated lines hardly ever. In
+lines into buckets. Edits touch more of these runs than of the shorter ones that
+decide: lines with a similarity of 0.8 by those have one of about 0.7 here, and
+share a bucket with a chance of 0.995 or more; unrelated lines hardly ever do. In
 each bucket every line is held against the bucket's first one by the exact
 Jaccard similarity of their runs of `COMPARED` characters. Where that leaves a
 bucket in several groups, as with variants of a template, its lines are
@@ -33,7 +34,7 @@ from ledgerline.llm.text import ODD, mixed, pieces, word_hashes
 
 SHINGLE = 8
 COMPARED = 5
-BANDS, ROWS = 10, 4
+BANDS, ROWS = 20, 4
 # Most lines, on average, of a block whose lines are all compared.
 BLOCK = 500
 SEEDS = np.random.default_rng(5).integers(1, 2**32, (2, BANDS * ROWS), np.uint32) | np.uint32(1)

@@ -90,6 +90,22 @@ def test_repeated_lines_of_few_words_or_without_spaces_stay_once(spark):
     assert got == {0: "\n".join([*repeated, "0"]), 1: "1", 2: "2"}
 
 
+def test_lines_just_similar_enough_share_a_bucket():
+    # Made-up lines of random letters, changed in places until they are barely similar.
+    draw, pairs = random.Random(4), []
+    while len(pairs) < 2000:
+        line = "".join(draw.choices("abcdefghijklmnop ", k=draw.randint(60, 200))).strip()
+        other = list(line)
+        for i in draw.sample(range(len(line)), max(1, len(line) // 45)):
+            other[i] = "#"
+        other = "".join(other)
+        a, b = ({x[i : i + 5] for i in range(len(x) - 4)} for x in (line, other))
+        if 0.8 <= len(a & b) / len(a | b) <= 0.82:
+            pairs.append((line, other))
+    first, second = (line_dedup.band_hashes(list(side)) for side in zip(*pairs))
+    assert (first == second).any(axis=1).mean() >= 0.995
+
+
 def test_mix_meets_its_targets(spark, rows):
     got = mixing.repetitions(mixing.document_sizes(frame(spark, rows)), [5.0, 2.0, 1.0], 3.0).collect()
     again = mixing.repetitions(mixing.document_sizes(frame(spark, rows)), [5.0, 2.0, 1.0], 3.0).collect()
