@@ -179,12 +179,13 @@ def connecting_links(
 def common_links(items: DataFrame, keyed: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
     """Links between items that have too few rare keys to be sure to meet by one.
 
-    Of a set with at most `KEYS` members every member is a key, and a true
-    partner lacks no more of them than the similarity allows.
+    Where a set is so small that no similar one has more than `KEYS` members,
+    all members of both are keys, and a true partner lacks no more of them than
+    the similarity allows.
     """
     rare = keyed.groupBy("item").agg(F.count_if(F.col("holders") <= RARE).alias("rare"))
     open_items = items.join(rare, "item").where(
-        f"rare < {ENOUGH} and not (n <= {KEYS} and 100 * rare > {100 - percent} * n)"
+        f"rare < {ENOUGH} and not (100 * n <= {percent * KEYS} and 100 * rare > {100 - percent} * n)"
     )
     band = F.floor(F.log("n") / float(np.log(100 / percent) * 1.000001)).cast("int")
     banded = open_items.select("item", "n", "bits", band.alias("band"))

@@ -63,6 +63,17 @@ def test_near_duplicates_match_brute_force(spark, rows):
     assert got == {i: (len(sets[i]), want[i]) for i in sets}
 
 
+def test_short_text_links_with_all_longer_ones_that_contain_it(spark):
+    # Made-up texts: 24 shingles, and 40 texts of 30 shingles around each, similar to it by exactly 0.8.
+    rows = []
+    for group in range(8):
+        base = " ".join(f"g{group}w{i}" for i in range(28))
+        around = [f"{' '.join(f'a{group}x{i}x{k}' for k in range(3))} {base} {' '.join(f'b{group}x{i}x{k}' for k in range(3))}" for i in range(40)]
+        rows += [(100 * group + i, t, "s", "", "") for i, t in enumerate([base, *around])]
+    got = shingle_join.near_duplicates(frame(spark, rows)).collect()
+    assert all(r.component_id == r.doc_id // 100 * 100 for r in got)
+
+
 def test_repeated_and_nearly_repeated_lines_stay_once(spark, rows):
     line = sentence(99, 30)
     extra = [(500, "short line\n" + line.replace(" ", "  ").upper(), "s", "", ""), (501, "short line\n" + line + " end", "s", "", "")]
