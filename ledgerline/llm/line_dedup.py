@@ -13,6 +13,10 @@ compared with each other, in blocks of bounded length. A distributed union-find
 joins the links. Of each group the first line stays, in order of doc_id and
 place; the others go, and nothing else in a text changes.
 
+A set doesn't tell how often a line repeats its runs, and a very long line has
+most of those that its language knows. So a line more than twice as long as
+another is no copy of it.
+
 Lines with fewer than `min_chars` characters are no copies of anything; words
 don't count, as many scripts don't space them. A text may end up empty, but every document stays. Null texts stay null. Rows that share
 a doc_id are one document, and rows without one lose no lines.
@@ -89,6 +93,11 @@ def jaccard(first: set[str], second: set[str]) -> float:
     return len(first & second) / len(first | second)
 
 
+def near_copies(a: str, b: str, least: float) -> bool:
+    """Whether two plain lines are similar and about as long."""
+    return max(len(a), len(b)) <= 2 * min(len(a), len(b)) and jaccard(runs(a), runs(b)) >= least
+
+
 def connecting_pairs(lines: list[str], groups: list[int], first: int, least: float) -> list[tuple[int, int]]:
     """Places of similar plain lines that connect the given groups.
 
@@ -96,13 +105,14 @@ def connecting_pairs(lines: list[str], groups: list[int], first: int, least: flo
     all where `first` is 0. Lines that are connected by now aren't compared.
     """
     sets = [runs(line) for line in lines]
-    sizes = np.array([len(s) for s in sets])
+    sizes, length = np.array([len(s) for s in sets]), np.array([len(line) for line in lines])
     maps = np.array([bitmap(np.fromiter(map(hash, s), np.int64, len(s)).view(np.uint64)) for s in sets])
     group, links = np.unique(groups, return_inverse=True)[1], []
     for i in range(first, len(lines)):
         others = slice(0, first or i)
         bound = overlap_bound(sizes[others], maps[others], sizes[i], maps[i])
         may_link = bound >= (least - 1e-9) * (sizes[others] + sizes[i] - bound)
+        may_link &= np.maximum(length[others], length[i]) <= 2 * np.minimum(length[others], length[i])
         left = np.flatnonzero(may_link & (group[others] != group[i]))
         while len(left):
             j, left = left[0], left[1:]
@@ -223,7 +233,7 @@ def similar_lines(documents: DataFrame, lines: DataFrame, least: float) -> DataF
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-            yield batch.select(["a", "b"]).filter(pa.array([jaccard(runs(plain(x)), runs(plain(y))) >= least for x, y in both], pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array([near_copies(plain(x), plain(y), least) for x, y in both], pa.bool_()))
 
     links = written(
         pairs.join(found.select(F.col("content").alias("a"), F.col("line").alias("a_line")), "a")
