@@ -235,6 +235,14 @@ def test_language_model_learns_every_context(spark):
     assert all(got[first + i] > got[first + 400 + i] + 1 for i in range(400))
 
 
+def test_word_of_one_context_is_unlikely_in_others(spark):
+    # Made-up texts: two equally frequent words, one always after the same word, one after 60 others.
+    texts = ["san francisco"] * 60 + [f"word{i} common" for i in range(60)] + ["new francisco", "new common"]
+    table = spark.createDataFrame([(i, t, i >= 120) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    got = {r.doc_id: r.score for r in pitman_yor.scores(table).collect()}
+    assert got[121] > got[120] + 0.5
+
+
 def test_empty_tables_give_empty_results(spark):
     none = frame(spark, [])
     assert shingle_join.near_duplicates(none).count() == 0
