@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, line_dedup, mixing, packing, pitman_yor, quality_classifier, quality_rules, shingle_join, topk_search, url_filter
+from ledgerline.llm import (
+    chat,
+    collocations,
+    line_dedup,
+    mixing,
+    packing,
+    pitman_yor,
+    quality_classifier,
+    quality_rules,
+    ranked_search,
+    shingle_join,
+    superminhash,
+    topk_search,
+    url_filter,
+)
 from ledgerline.llm.tables import corpus_table
 
 # Weights of the sources in code point order, repeating, and how often a
@@ -93,3 +107,18 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log10 probabilities of every document; a seventh of the ids is never learned from."""
     documents = corpus_table(spark, base_dir, "documents").select("doc_id", "text", (_bucket(7) == 2).alias("held_out"))
     return pitman_yor.scores(documents)
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.ranked_documents(corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return collocations.collocations(corpus_table(spark, base_dir, "documents"))
+
+
+def kept_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates, and whether it is the one to keep."""
+    return superminhash.near_duplicates(corpus_table(spark, base_dir, "documents"))
