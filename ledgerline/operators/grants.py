@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from ledgerline.operators.roles import user_grants
 from ledgerline.sources.schemas import CUSTOM_PERM, GRANT_FLAGS
 from ledgerline.sources.tables import custom_grants
 
@@ -111,3 +112,32 @@ def grant_rows(registry: DataFrame) -> DataFrame:
         "perm_type",
         n_true_flags(F.struct(*[F.col(f) for f in GRANT_FLAGS])).alias("n_true_flags"),
     )
+
+
+def effective_permissions(has_role: DataFrame, registry: DataFrame) -> DataFrame:
+    """What every user may do on each document type and level through all their roles.
+
+    A grant's flags become the bits of one number, so the grants of many roles
+    merge by a bitwise or and are spelled out once at the end.
+    """
+    bits = reduce(
+        lambda acc, flag: acc.bitwiseOR(F.when(F.col(flag[1]), F.lit(1 << flag[0])).otherwise(0)), enumerate(GRANT_FLAGS), F.lit(0)
+    )
+    by_role = (
+        custom_grants(registry)
+        .groupBy(F.col("parent").alias("doctype"), F.coalesce("permlevel", F.lit(0)).alias("permlevel"), "role")
+        .agg(F.bit_or(bits).alias("bits"), F.collect_set("perm_type").alias("perm_types"))
+    )
+    merged = (
+        user_grants(has_role).distinct()
+        .join(by_role, "role")
+        .groupBy("user", "doctype", "permlevel")
+        .agg(F.bit_or("bits").alias("bits"), F.flatten(F.collect_list("perm_types")).alias("perm_types"), F.collect_set("role").alias("roles"))
+    )
+    names = F.array(*[F.when(F.col("bits").bitwiseAND(1 << i) != 0, F.lit(flag)) for i, flag in enumerate(GRANT_FLAGS)])
+    return merged.select(
+        "user", "doctype", "permlevel",
+        F.array_sort(F.filter(names, lambda name: name.isNotNull())).alias("actions"),
+        F.array_sort(F.array_distinct("perm_types")).alias("perm_types"),
+        F.array_sort("roles").alias("granting_roles"),
+    )

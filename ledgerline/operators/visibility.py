@@ -6,11 +6,11 @@ team). Every rule is written as equi-joins between the two, never as a
 per-viewer loop:
 
 * the live rules cover every restricted user at once;
-* the role-dependent rules decide for a panel of viewers given as a list. A rule
-  that shows a viewer every document (or every document outside a set)
-  pairs documents with the panel by exploding the panel list on each
-  document row, a narrow step bounded by the panel's length, then keeps the
-  viewers that rule applies to with a broadcast of the per-viewer table.
+* the role-dependent rules decide for a panel of viewers given as a list. Each
+  document row is given the list of viewers who may see it, taken from the few
+  rows about its owner and its manager, and that list is exploded: a narrow step
+  bounded by the panel's length. No document meets a viewer whom its rule
+  excludes.
 
 Owners are heavily skewed, so per-viewer tables are broadcast after a size
 check (`join_bounded`) rather than shuffled against the documents.
@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.joins import bounded_side, join_bounded
+from ledgerline.functions.joins import bounded_side, join_bounded, materialize
 from ledgerline.functions.literals import literal_rows
 from ledgerline.operators import hierarchy, roles
 from ledgerline.policy import ADMINISTRATOR, DEFAULT_POLICY, NETWORK_ROLES, Policy
@@ -266,8 +266,8 @@ def _rule_column(branches: list[tuple[Column, str]], fallback: str) -> Column:
     return expr.otherwise(F.lit(fallback))
 
 
-def customer_rules(spark: SparkSession, viewers: list[str], has_role: DataFrame) -> DataFrame:
-    """(viewer, rule): the customer visibility rule of each panel viewer, first match."""
+def customer_rule(flags: DataFrame) -> DataFrame:
+    """(viewer, rule): the customer visibility rule that each viewer's role flags select, first match."""
     c = F.col
     branches = [
         ((c("viewer") == ADMINISTRATOR) | c("ceo"), "all"),
@@ -276,9 +276,56 @@ def customer_rules(spark: SparkSession, viewers: list[str], has_role: DataFrame)
         (c("net_coordinator"), "team"),
         (c("net_field"), "assigned"),
     ]
-    return viewer_roles(spark, viewers, has_role).select(
-        "viewer", _rule_column(branches, "no_rule").alias("rule")
-    )
+    return flags.select("viewer", _rule_column(branches, "no_rule").alias("rule"))
+
+
+def sales_rule(flags: DataFrame) -> DataFrame:
+    """(viewer, rule): the quotation and order visibility rule that each viewer's role flags select."""
+    c = F.col
+    branches = [
+        ((c("viewer") == ADMINISTRATOR) | c("ceo") | c("admin_role"), "all"),
+        (~c("network"), "outsider"),
+        (c("net_manager") | c("net_product"), "team"),
+        (c("net_coordinator"), "owner_or_manager"),
+        (c("net_field"), "owner_or_manager"),
+    ]
+    return flags.select("viewer", _rule_column(branches, "no_rule").alias("rule"))
+
+
+def _viewers_by(key: str, pairs: DataFrame) -> DataFrame:
+    """(key, by_<key>): the viewers, with their rule, who see documents with that key."""
+    return bounded_side(pairs.groupBy(key).agg(F.collect_set(F.struct("viewer", "rule")).alias(f"by_{key}")))
+
+
+def _viewers_under(rules: DataFrame, rule: str) -> Column:
+    """All panel viewers under a rule as one list, computed once."""
+    viewers = rules.where(F.col("rule") == rule)
+    return viewers.agg(F.collect_list(F.struct("viewer", "rule"))).scalar()
+
+
+def _seen(docs: DataFrame, rules: DataFrame, has_role: DataFrame, lookups: list[DataFrame]) -> DataFrame:
+    """`docs` once for each viewer who may see them, as `viewer` and `rule`.
+
+    Seen by everybody under 'all', by those under 'outsider' if no network user
+    owns the document, and by the viewers that the lookups give. An unknown
+    owner is outside only where there are no network users.
+    """
+    network = network_users(has_role)
+    outside = F.when(F.col("owner").isNull(), network.select(F.count(F.lit(1))).scalar() == 0).otherwise(F.col("inside").isNull())
+    rows = docs.join(bounded_side(network.select(F.col("user").alias("owner"), F.lit(True).alias("inside"))), "owner", "left")
+    none = F.array().cast("array<struct<viewer:string,rule:string>>")
+    lists = [_viewers_under(rules, "all"), F.when(outside, _viewers_under(rules, "outsider"))]
+    for lookup in lookups:
+        key, viewers = lookup.columns
+        rows = rows.join(lookup, key, "left")
+        lists.append(F.col(viewers))
+    seen = F.array_distinct(F.concat(*[F.coalesce(viewers, none) for viewers in lists]))
+    return rows.select("name", F.explode(seen).alias("seen")).select("seen.viewer", "seen.rule", "name")
+
+
+def _team_of(rules: DataFrame, employee: DataFrame, has_role: DataFrame) -> DataFrame:
+    """(user, member) for the viewers whose rule goes by their team."""
+    return hierarchy.team_members(employee, has_role, rules.where("rule = 'team'").select(F.col("viewer").alias("user")))
 
 
 def network_customer_visibility(
@@ -293,47 +340,29 @@ def network_customer_visibility(
     A viewer that no rule covers gets one row with rule 'no_rule' and a NULL
     customer: the absence of a rule denies rather than allows.
     """
-    rules = customer_rules(spark, viewers, has_role)
-
-    def with_rule(pairs: DataFrame, rule: str) -> DataFrame:
-        keep = rules.where(F.col("rule") == rule).select("viewer", "rule")
-        return pairs.join(F.broadcast(keep), "viewer").select("viewer", "rule", "customer")
-
-    cust = customer_master.select(F.col("name").alias("customer"), "owner")
-    everyone = for_panel(cust, viewers).select("viewer", "customer")
-    outside = for_panel(
-        owner_not_in(cust.withColumnRenamed("customer", "name"), network_users(has_role)), viewers
-    ).select("viewer", F.col("name").alias("customer"))
-    team = team_customer_scope(spark, viewers, employee, has_role, customer_master)
-    assigned = assigned_customer_scope(spark, viewers, employee, customer_master)
-    none = rules.where(F.col("rule") == "no_rule").select(
-        "viewer", "rule", F.lit(None).cast("string").alias("customer")
-    )
-    return reduce(
-        DataFrame.unionByName,
-        [
-            with_rule(everyone, "all"),
-            with_rule(outside, "outsider"),
-            with_rule(team, "team"),
-            with_rule(assigned, "assigned"),
-            none,
-        ],
+    rules = customer_rule(viewer_roles(spark, viewers, has_role))
+    team = materialize(_team_of(rules, employee, has_role), cut_lineage=False)
+    assigned = rules.where("rule = 'assigned'")
+    owners = team.select(F.col("member").alias("owner"), F.col("user").alias("viewer"), F.lit("team").alias("rule")).unionByName(
+        assigned.withColumn("owner", F.col("viewer"))
     )
-
-
-def sales_rules(spark: SparkSession, viewers: list[str], has_role: DataFrame) -> DataFrame:
-    """(viewer, rule): the quotation and order visibility rule of each panel viewer."""
-    c = F.col
-    branches = [
-        ((c("viewer") == ADMINISTRATOR) | c("ceo") | c("admin_role"), "all"),
-        (~c("network"), "outsider"),
-        (c("net_manager") | c("net_product"), "team"),
-        (c("net_coordinator"), "owner_or_manager"),
-        (c("net_field"), "owner_or_manager"),
-    ]
-    return viewer_roles(spark, viewers, has_role).select(
-        "viewer", _rule_column(branches, "no_rule").alias("rule")
+    persons = hierarchy.team_sales_persons(team, employee).select("sales_person", F.col("user").alias("viewer"), F.lit("team").alias("rule"))
+    own = hierarchy.user_employee(employee).where("sales_person is not null").withColumnRenamed("user", "viewer")
+    persons = persons.unionByName(assigned.join(own, "viewer").select("sales_person", "viewer", "rule"))
+
+    # A team may list several sales persons of one viewer, and the owner may be in that viewer's team too.
+    by_owner = _viewers_by("owner", owners)
+    served = (
+        customer_master.select("name", "owner", F.explode("sales_team.sales_person").alias("sales_person"))
+        .join(_viewers_by("sales_person", persons), "sales_person")
+        .join(by_owner, "owner", "left")
+        .select("name", F.explode(F.array_except("by_sales_person", F.coalesce("by_owner", F.array()))).alias("seen"))
+        .select("seen.viewer", "seen.rule", "name")
+        .distinct()
     )
+    seen = _seen(customer_master.select("name", "owner"), rules, has_role, [by_owner]).unionByName(served)
+    none = rules.where("rule = 'no_rule'").select("viewer", "rule", F.lit(None).cast("string").alias("customer"))
+    return seen.withColumnRenamed("name", "customer").unionByName(none)
 
 
 def network_sales_visibility(
@@ -344,37 +373,16 @@ def network_sales_visibility(
     docs: dict[str, DataFrame],
 ) -> DataFrame:
     """(viewer, rule, doctype, name): the quotations and orders each panel viewer may list."""
-    rules = sales_rules(spark, viewers, has_role)
-    net = network_users(has_role)
-    # Each lookup side is counted once and reused for every document type.
-    team = bounded_side(panel_teams(spark, viewers, employee, has_role).withColumnRenamed("member", "owner"))
-    owners = F.broadcast(panel(spark, viewers).withColumnRenamed("viewer", "owner"))
-    managers = bounded_side(
-        panel_employees(spark, viewers, employee).select("viewer", F.col("employee").alias("account_manager"))
-    )
-    parts = []
-    for doctype, df in docs.items():
-        d = df.select("name", "owner", "account_manager")
-        everyone = for_panel(d, viewers).select("viewer", "name")
-        outside = for_panel(owner_not_in(d, net), viewers).select("viewer", "name")
-        owned_team = d.join(team, "owner").select("viewer", "name")
-        owned = d.join(owners, "owner").select(F.col("owner").alias("viewer"), "name")
-        managed = (
-            d.join(managers, "account_manager")
-            .where(F.col("owner").isNull() | (F.col("owner") != F.col("viewer")))
-            .select("viewer", "name")
-        )
-        by_rule = {
-            "all": everyone,
-            "outsider": outside,
-            "team": owned_team,
-            "owner_or_manager": owned.unionByName(managed),
-        }
-        for rule, pairs in by_rule.items():
-            keep = rules.where(F.col("rule") == rule).select("viewer", "rule")
-            parts.append(
-                pairs.join(F.broadcast(keep), "viewer").select(
-                    "viewer", "rule", F.lit(doctype).alias("doctype"), "name"
-                )
-            )
+    rules = sales_rule(viewer_roles(spark, viewers, has_role))
+    own = rules.where("rule = 'owner_or_manager'")
+    owners = _team_of(rules, employee, has_role).select(F.col("member").alias("owner"), F.col("user").alias("viewer"), F.lit("team").alias("rule"))
+    records = hierarchy.user_employee(employee).select(F.col("user").alias("viewer"), F.col("employee").alias("account_manager"))
+    lookups = [
+        _viewers_by("owner", owners.unionByName(own.withColumn("owner", F.col("viewer")))),
+        _viewers_by("account_manager", own.join(records, "viewer")),
+    ]
+    parts = [
+        _seen(df.select("name", "owner", "account_manager"), rules, has_role, lookups).select("viewer", "rule", F.lit(doctype).alias("doctype"), "name")
+        for doctype, df in docs.items()
+    ]
     return reduce(DataFrame.unionByName, parts)

@@ -84,4 +84,14 @@ JOBS = {
     "approval_queue": analytics.approval_queue,
     "quotation_aging": analytics.quotation_aging,
     "sales_person_performance": analytics.sales_person_performance,
+    "visibility_switch_impact": permissions.visibility_switch_impact,
+    "restricted_scope_counts": permissions.restricted_scope_counts,
+    "effective_permissions": permissions.effective_permissions,
+    "leaver_handover": maintenance.leaver_handover,
+    "broken_links": maintenance.broken_links,
+    "approval_bypass_audit": rules.approval_bypass_audit,
+    "split_quotation_audit": rules.split_quotation_audit,
+    "order_billing_gap": documents.order_billing_gap,
+    "tax_return": documents.tax_return,
+    "quotation_revision_history": streams.quotation_revision_history,
 }

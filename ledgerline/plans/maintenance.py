@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import grants
+from ledgerline.operators import grants, handover, references
 from ledgerline.policy import SYSTEM_MANAGER, scoped
 from ledgerline.sources import raw_load
 from ledgerline.sources.snapshot import new_folder, table_snapshot as write_table_snapshot, write_snapshot
-from ledgerline.sources.tables import SalesTables
+from ledgerline.sources.tables import SalesTables, read_table, table_path
 
 
 def table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +70,20 @@ def revoked_grant_counts(spark: SparkSession, data_dir: str, role: str = "Junior
     """How many grants a revocation of `role` deletes, per permlevel (read only)."""
     _, deleted = grants.revoke_role_grants(SalesTables(spark, data_dir).doctype_registry, role)
     return deleted.select("role", "permlevel", F.col("n_deleted"))
+
+
+def leaver_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand documents of staff who left to their nearest active superior; write the three tables anew."""
+    t = SalesTables(spark, data_dir)
+    docs = {"Customer": t.customer_master, "Quotation": t.quotation, "Sales Order": t.sales_order}
+    folder = new_folder(spark, "handover")
+    left = write_snapshot(handover.leavers(t.employee), f"{folder}/leavers")
+    for table, df in zip(("customer_master", "quotation", "sales_order"), docs.values()):
+        handover.with_new_owners(df, left).write.mode("errorifexists").parquet(table_path(folder, table))
+    return handover.owned_by_leavers(docs, left)
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that one sales table refers to and another lacks."""
+    tables = {name: read_table(spark, data_dir, name) for name in references.NAMES | references.REFERENCES}
+    return references.broken_links(tables)

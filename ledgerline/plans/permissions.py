@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import access, hierarchy, roles, visibility
+from ledgerline.operators import access, grants, hierarchy, roles, scope_counts, visibility
 from ledgerline.operators.visibility import default_viewers
 from ledgerline.sources.tables import SalesTables
 
@@ -159,3 +159,21 @@ def customer_access(spark: SparkSession, data_dir: str, viewers: list[str] | Non
     return access.customer_access(
         spark, viewers or default_viewers(), t.employee, t.has_role, t.customer_master
     )
+
+
+def restricted_scope_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers, quotations and orders each restricted user may list."""
+    t = SalesTables(spark, data_dir)
+    return scope_counts.restricted_scope_counts(t.has_role, t.customer_master, t.quotation, t.sales_order)
+
+
+def visibility_switch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents each user would gain and lose if the network rules replaced the live ones."""
+    t = SalesTables(spark, data_dir)
+    return scope_counts.visibility_switch_impact(t.employee, t.has_role, t.customer_master, _sales_docs(t))
+
+
+def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every user may do on each document type through all their roles."""
+    t = SalesTables(spark, data_dir)
+    return grants.effective_permissions(t.has_role, t.doctype_registry)

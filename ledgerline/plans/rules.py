@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import roles, rules
+from ledgerline.operators import approvals, roles, rules
 from ledgerline.sources.snapshot import table_snapshot
 from ledgerline.sources.tables import SalesTables
 
@@ -84,3 +84,15 @@ def discount_tier_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner tier and month, quotations reset, warned or noticed by the discount checks."""
     t = SalesTables(spark, data_dir)
     return rules.discount_tier_exposure(t.quotation, t.has_role)
+
+
+def approval_bypass_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted quotations above their owner's limit that never waited for approval."""
+    t = SalesTables(spark, data_dir)
+    return approvals.approval_bypass_audit(t.quotation, t.has_role, t.doc_save)
+
+
+def split_quotation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotations to one customer within the limit that exceed it together within seven days."""
+    t = SalesTables(spark, data_dir)
+    return approvals.split_quotation_audit(t.quotation, t.has_role)

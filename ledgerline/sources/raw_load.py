@@ -8,22 +8,23 @@ classified by the first rule it breaks:
 * ``orphan_line``: a quotation line whose parent names no quotation;
 * ``bad_docstatus``: a docstatus other than 0, 1 or 2.
 
-Exact copies are found by grouping on every column with a count, so a row
-copied millions of times collapses during the map-side partial aggregation
-instead of landing in one task. Accepted rows are written once each to a
-clean table; quarantined rows are written to a quarantine folder with their
-reason and, for duplicates, the number of extra copies.
+Whole rows are neither shuffled nor cached. Copies are found by row hash: only
+hashes move, and only rows whose hash occurs twice are compared in full. Lines
+without a quotation are found by comparing names alone. What both give is small
+and is joined back to the rows as they are read and written. Accepted rows go
+once each to a clean table; quarantined rows go to a quarantine folder with
+their reason and, for duplicates, the number of extra copies.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.snapshot import new_folder
+from ledgerline.functions.joins import bounded_side
+from ledgerline.sources.snapshot import new_folder, write_snapshot
 from ledgerline.sources.tables import read_table
 
 # Key column of each loadable table.
@@ -36,53 +37,48 @@ RAW_KEYS = {
 }
 
 
-def classify(table: str, df: DataFrame, quotation_names: DataFrame | None = None) -> DataFrame:
-    """Distinct rows of `df` with `_copies`, `_reason` for the first copy and `_extra_reason`.
-
-    `_copies` counts the stored copies of the row. The first copy gets the
-    first rule it breaks (or 'ok'); the remaining `_copies - 1` copies are
-    'null_key' when the key is NULL and 'duplicate' otherwise.
-    """
-    cols = df.columns
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    key_null = F.col(RAW_KEYS[table]).isNull()
-    if table == "quotation_item":
-        known = quotation_names.select(F.col("name").alias("_q")).distinct()
-        grouped = grouped.join(known, grouped.parent == known._q, "left")
-        orphan = F.col("_q").isNull()
-    else:
-        orphan = F.lit(False)
-    bad_status = (
-        ~F.coalesce(F.col("docstatus").isin(0, 1, 2), F.lit(False)) if "docstatus" in cols else F.lit(False)
-    )
-    reason = (
-        F.when(key_null, "null_key").when(orphan, "orphan_line").when(bad_status, "bad_docstatus").otherwise("ok")
-    )
-    return grouped.select(
-        *cols,
-        "_copies",
-        reason.alias("_reason"),
-        F.when(key_null, "null_key").otherwise("duplicate").alias("_extra_reason"),
-    )
+def split_copies(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(single, copied): rows whose hash is unique, and distinct other rows with their number of `_copies`."""
+    row_hash = F.xxhash64(*df.columns)
+    shared = bounded_side(df.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash"))
+    hashed = df.withColumn("_hash", row_hash)
+    single = hashed.join(shared, "_hash", "left_anti").select(*df.columns)
+    copied = hashed.join(shared, "_hash", "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return single, copied
 
 
-def outcome_counts(table: str, classified: DataFrame) -> DataFrame:
-    """(table_name, outcome, reason, n_rows) with at least one row each."""
-    first = classified.select(F.col("_reason").alias("reason"), F.lit(1).cast("long").alias("n"))
-    extra = classified.where(F.col("_copies") > 1).select(
-        F.col("_extra_reason").alias("reason"), (F.col("_copies") - 1).cast("long").alias("n")
+def with_reason(table: str, df: DataFrame, quotation_names: DataFrame) -> DataFrame:
+    """Add `reason`: the first rule that a row breaks apart from being a copy, or 'ok'."""
+    broken: list[tuple[Column, str]] = [(F.col(RAW_KEYS[table]).isNull(), "null_key")]
+    columns = df.columns
+    if table == "quotation_item":
+        known = quotation_names.select(F.col("name").alias("parent"))
+        orphans = df.select("parent").distinct().join(known, "parent", "left_anti").where("parent is not null")
+        df = df.join(bounded_side(orphans.withColumn("_orphan", F.lit(True))), "parent", "left")
+        broken.append((F.col("_orphan"), "orphan_line"))
+    if "docstatus" in columns:
+        broken.append((~F.coalesce(F.col("docstatus").isin(0, 1, 2), F.lit(False)), "bad_docstatus"))
+    reason = F.coalesce(*[F.when(rule, name) for rule, name in broken], F.lit("ok"))
+    return df.select(*columns, reason.alias("reason"))
+
+
+def load_table(run: str, table: str, df: DataFrame, quotation_names: DataFrame) -> DataFrame:
+    """Write a table's clean and quarantined rows under `run`; (table_name, outcome, reason, n_rows)."""
+    single, copied = split_copies(df)
+    copied = write_snapshot(copied, f"{run}/copied/{table}")
+    rows = with_reason(table, single.unionByName(copied.drop("_copies")), quotation_names)
+    clean = write_snapshot(rows.where("reason = 'ok'").select(*df.columns), f"{run}/clean/{table}")
+    extra = copied.where("_copies > 1").select(
+        *df.columns,
+        F.when(F.col(RAW_KEYS[table]).isNull(), "null_key").otherwise("duplicate").alias("reason"),
+        (F.col("_copies") - 1).alias("copies"),
     )
-    return (
-        first.unionByName(extra)
-        .groupBy("reason")
-        .agg(F.sum("n").alias("n_rows"))
-        .select(
-            F.lit(table).alias("table_name"),
-            F.when(F.col("reason") == "ok", "accepted").otherwise("quarantined").alias("outcome"),
-            "reason",
-            "n_rows",
-        )
+    rejected = rows.where("reason != 'ok'").select(*df.columns, "reason", F.lit(1).cast("long").alias("copies"))
+    quarantine = write_snapshot(rejected.unionByName(extra), f"{run}/quarantine/{table}")
+    counts = clean.select(F.lit("accepted").alias("outcome"), F.lit("ok").alias("reason"), F.lit(1).cast("long").alias("copies")).unionByName(
+        quarantine.select(F.lit("quarantined").alias("outcome"), "reason", "copies")
     )
+    return counts.groupBy("outcome", "reason").agg(F.sum("copies").alias("n_rows")).select(F.lit(table).alias("table_name"), "outcome", "reason", "n_rows")
 
 
 def raw_document_load(
@@ -92,25 +88,8 @@ def raw_document_load(
 
     Under a new run folder, accepted rows go to ``clean/<table>`` with the
     table's own columns, and quarantined rows to ``quarantine/<table>`` with
-    their reason and, for duplicates, the number of extra copies. Both
-    writes read the classified rows from one cached pass.
+    their reason and, for duplicates, the number of extra copies.
     """
     run = new_folder(spark, "raw_load")
-    quotation_names = read_table(spark, data_dir, "quotation").select("name")
-    summaries = []
-    for table in tables:
-        df = read_table(spark, data_dir, table)
-        classified = classify(table, df, quotation_names).persist(StorageLevel.MEMORY_AND_DISK)
-        data_cols = df.columns
-        classified.where(F.col("_reason") == "ok").select(*data_cols).write.mode("errorifexists").parquet(
-            f"{run}/clean/{table}"
-        )
-        rejected_first = classified.where(F.col("_reason") != "ok").select(
-            *data_cols, F.col("_reason").alias("reason"), F.lit(1).cast("long").alias("copies")
-        )
-        extra_copies = classified.where(F.col("_copies") > 1).select(
-            *data_cols, F.col("_extra_reason").alias("reason"), (F.col("_copies") - 1).cast("long").alias("copies")
-        )
-        rejected_first.unionByName(extra_copies).write.mode("errorifexists").parquet(f"{run}/quarantine/{table}")
-        summaries.append(outcome_counts(table, classified))
-    return reduce(DataFrame.unionByName, summaries)
+    names = read_table(spark, data_dir, "quotation").select("name")
+    return reduce(DataFrame.unionByName, [load_table(run, table, read_table(spark, data_dir, table), names) for table in tables])

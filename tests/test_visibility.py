@@ -54,7 +54,7 @@ def test_outsider_scope_not_in_semantics(spark):
 
 def test_sales_rules_pick_first_branch(spark):
     roles, emp, docs, _ = _frames(spark)
-    rules = {r.viewer: r.rule for r in visibility.sales_rules(spark, VIEWERS, roles).collect()}
+    rules = {r.viewer: r.rule for r in visibility.sales_rule(visibility.viewer_roles(spark, VIEWERS, roles)).collect()}
     assert rules == {
         "Administrator": "all", "boss": "all", "out": "outsider", "nobody": "outsider",
         "mgr": "team", "prod": "team", "coord": "owner_or_manager", "field": "owner_or_manager",
