@@ -4,7 +4,7 @@ A line is compared in lower case and with single spaces. Its signature
 comes from its runs of `SHINGLE` characters, which are long enough that
 unrelated lines share few. `BANDS` bands of `ROWS` minimum hashes each put
 lines into buckets. Edits touch more of these runs than of the shorter ones that
-decide: lines with a similarity of 0.8 by those have one of about 0.7 here, and
+decide: lines with a similarity of 0.8 by those have one of about 0.75 here, and
 share a bucket with a chance of 0.995 or more; unrelated lines hardly ever do. In
 each bucket every line is held against the bucket's first one by the exact
 Jaccard similarity of their runs of `COMPARED` characters. Where that leaves a
@@ -13,17 +13,19 @@ compared with each other, in blocks of bounded length. A distributed union-find
 joins the links. Of each group the first line stays, in order of doc_id and
 place; the others go, and nothing else in a text changes.
 
-A set doesn't tell how often a line repeats its runs, and a very long line has
-most of those that its language knows. So a line more than twice as long as
-another is no copy of it.
+Runs count as often as they occur, so a line that repeats itself is no copy of
+one that says it once.
 
-Lines with fewer than `min_chars` characters are no copies of anything; words
-don't count, as many scripts don't space them. A text may end up empty, but every document stays. Null texts stay null. Rows that share
-a doc_id are one document, and rows without one lose no lines.
+Equal lines are copies at any length. Lines with fewer than `min_chars`
+characters have no near copies; words don't count, as many scripts don't space
+them. Blank lines stay. A text may end up empty, but every document stays. Null
+texts stay null. Rows that share a doc_id are one document, and rows without one
+lose no lines.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,11 +38,13 @@ from ledgerline.llm.shingle_join import bitmap, overlap_bound
 from ledgerline.llm.tables import likely_in, mark_likely, written
 from ledgerline.llm.text import ODD, mixed, pieces, word_hashes
 
-SHINGLE = 8
+SHINGLE = 6
 COMPARED = 5
-BANDS, ROWS = 20, 4
+BANDS, ROWS = 13, 4
 # Most lines, on average, of a block whose lines are all compared.
 BLOCK = 500
+# Lines from which bitmaps pay off.
+MANY = 50
 SEEDS = np.random.default_rng(5).integers(1, 2**32, (2, BANDS * ROWS), np.uint32) | np.uint32(1)
 
 
@@ -83,19 +87,28 @@ def band_hashes(lines: list[str]) -> np.ndarray:
     return out.view(np.int64)
 
 
-def runs(line: str) -> set[str]:
-    """The runs of characters by which a plain line is compared."""
-    return {line[i : i + COMPARED] for i in range(max(1, len(line) - COMPARED + 1))}
+def runs(line: str) -> set[str | tuple[str, int]]:
+    """The runs of characters by which a plain line is compared; a repeated one bears its number."""
+    each = [line[i : i + COMPARED] for i in range(max(1, len(line) - COMPARED + 1))]
+    found = set(each)
+    if len(found) < len(each):
+        seen = Counter()
+        for run in each:
+            if seen[run]:
+                found.add((run, seen[run]))
+            seen[run] += 1
+    return found
 
 
-def jaccard(first: set[str], second: set[str]) -> float:
+def jaccard(first: set, second: set) -> float:
     """Similarity of two sets."""
-    return len(first & second) / len(first | second)
+    shared = len(first & second)
+    return shared / (len(first) + len(second) - shared)
 
 
 def near_copies(a: str, b: str, least: float) -> bool:
-    """Whether two plain lines are similar and about as long."""
-    return max(len(a), len(b)) <= 2 * min(len(a), len(b)) and jaccard(runs(a), runs(b)) >= least
+    """Whether two plain lines are similar."""
+    return jaccard(runs(a), runs(b)) >= least
 
 
 def connecting_pairs(lines: list[str], groups: list[int], first: int, least: float) -> list[tuple[int, int]]:
@@ -105,14 +118,13 @@ def connecting_pairs(lines: list[str], groups: list[int], first: int, least: flo
     all where `first` is 0. Lines that are connected by now aren't compared.
     """
     sets = [runs(line) for line in lines]
-    sizes, length = np.array([len(s) for s in sets]), np.array([len(line) for line in lines])
-    maps = np.array([bitmap(np.fromiter(map(hash, s), np.int64, len(s)).view(np.uint64)) for s in sets])
+    sizes = np.array([len(s) for s in sets])
+    maps = np.array([bitmap(np.fromiter(map(hash, s), np.int64, len(s)).view(np.uint64)) for s in sets]) if len(sets) >= MANY else None
     group, links = np.unique(groups, return_inverse=True)[1], []
     for i in range(first, len(lines)):
         others = slice(0, first or i)
-        bound = overlap_bound(sizes[others], maps[others], sizes[i], maps[i])
+        bound = np.minimum(sizes[others], sizes[i]) if maps is None else overlap_bound(sizes[others], maps[others], sizes[i], maps[i])
         may_link = bound >= (least - 1e-9) * (sizes[others] + sizes[i] - bound)
-        may_link &= np.maximum(length[others], length[i]) <= 2 * np.minimum(length[others], length[i])
         left = np.flatnonzero(may_link & (group[others] != group[i]))
         while len(left):
             j, left = left[0], left[1:]
@@ -124,7 +136,7 @@ def connecting_pairs(lines: list[str], groups: list[int], first: int, least: flo
 
 
 def signed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, place, content, buckets) of every line that is long enough.
+    """(doc_id, place, content, buckets) of every line that isn't blank; short ones are in no bucket.
 
     `content` is a hash of the plain line: equal lines are one item from here on.
     """
@@ -137,12 +149,15 @@ def signed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     for place, line in enumerate((text or "").split("\n")):
                         line = plain(line)
-                        if len(line) >= min_chars:
+                        if line:
                             ids.append(doc_id)
                             places.append(place)
                             lines.append(line)
                 content = word_hashes([line.encode("utf-8", "surrogatepass") for line in lines]).view(np.int64)
-                buckets = pa.FixedSizeListArray.from_arrays(band_hashes(lines).ravel(), BANDS).cast(schema.types[3])
+                long = np.array([len(line) >= min_chars for line in lines], bool)
+                ends = np.concatenate([[0], np.cumsum(long * BANDS)]).astype(np.int32)
+                hashes = band_hashes([line for line in lines if len(line) >= min_chars])
+                buckets = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.ravel()))
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(content), buckets], schema=schema)
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
@@ -158,7 +173,8 @@ def bucket_members(lines: DataFrame) -> DataFrame:
     # million cases.
     mark = F.col("content").bitwiseAND(0xFFFFFF).cast("int")
     several = each.groupBy("bucket").agg(F.min(mark).alias("least"), F.max(mark).alias("most")).where("least != most").select("bucket")
-    return written(likely_in(each, "bucket", written(several, "buckets")).distinct(), "members")
+    buckets = written(several, "buckets")
+    return written(likely_in(each, "bucket", buckets, buckets.count()).distinct(), "members")
 
 
 def links_within_buckets(members: DataFrame, links: DataFrame, texts: DataFrame, least: float) -> DataFrame:

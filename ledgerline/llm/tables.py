@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ledgerline.sources.snapshot import table_snapshot
 from ledgerline.sources.tables import table_path
 
-# Cells of the membership table: 2**18 rows of 64 bits, about 4 MB however
-# many keys are entered.
-CELLS = 1 << 18
+# Cells of a membership table: rows of 64 bits, about 16 MB in all. Where the number
+# of keys is known, there is a cell for every four of them, up to the second bound.
+CELLS, MOST_CELLS = 1 << 18, 1 << 21
 
 
 def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -23,20 +23,21 @@ def written(df: DataFrame, kind: str) -> DataFrame:
     return table_snapshot(df, kind)[1]
 
 
-def mark_likely(df: DataFrame, key: str, keys: DataFrame, mark: str) -> DataFrame:
+def mark_likely(df: DataFrame, key: str, keys: DataFrame, mark: str, count: int | None = None) -> DataFrame:
     """Add whether a row's `key` is probably in the one column of `keys`.
 
     True for every member, and for some others too, so an exact join has to
     follow; it spares that join's shuffle most rows. The keys are held as bits
-    in a table of fixed size, so it can be broadcast however many keys there
-    are. A null key is never marked.
+    in a table of bounded size, so it can be broadcast however many keys there
+    are; `count` fits it to their number. A null key is never marked.
     """
+    bits = 64 * (CELLS if count is None else min(MOST_CELLS, max(CELLS, count // 4)))
     cells = (
-        keys.select(F.pmod(F.xxhash64(F.col(keys.columns[0]).cast("long")), F.lit(CELLS * 64)).alias("_spot"))
+        keys.select(F.pmod(F.xxhash64(F.col(keys.columns[0]).cast("long")), F.lit(bits)).alias("_spot"))
         .groupBy(F.shiftright("_spot", 6).cast("int").alias("_cell"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(_spot % 64 as int))")).alias("_bits"))
     )
-    own = F.when(F.col(key).isNotNull(), F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(CELLS * 64)))
+    own = F.when(F.col(key).isNotNull(), F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(bits)))
     return (
         df.withColumn("_own", own)
         .withColumn("_cell", F.shiftright("_own", 6).cast("int"))
@@ -46,6 +47,6 @@ def mark_likely(df: DataFrame, key: str, keys: DataFrame, mark: str) -> DataFram
     )
 
 
-def likely_in(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+def likely_in(df: DataFrame, key: str, keys: DataFrame, count: int | None = None) -> DataFrame:
     """Only the rows that `mark_likely` marks."""
-    return mark_likely(df, key, keys, "_likely").where("_likely").drop("_likely")
+    return mark_likely(df, key, keys, "_likely", count).where("_likely").drop("_likely")

@@ -81,7 +81,7 @@ def test_repeated_and_nearly_repeated_lines_stay_once(spark, rows):
     got = {r.doc_id: r for r in out.collect()}
     assert len(got) == len(rows) + 2 and out.columns == [*frame(spark, rows).columns, "gone"]
     assert sum(line in (r.text or "") for r in got.values()) == 1
-    assert got[500].text == got[501].text == "short line"
+    assert (got[500].text, got[501].text) == ("short line", "")
     assert got[0].text is None and got[10].text == rows[10][1]
 
 
@@ -101,6 +101,34 @@ def test_repeated_lines_of_few_words_or_without_spaces_stay_once(spark):
     assert got == {0: "\n".join([*repeated, "0"]), 1: "1", 2: "2"}
 
 
+def test_lines_that_stay_match_brute_force(spark):
+    """Made-up lines: variants of templates, short and blank ones, repetitions of a phrase and one very long line."""
+
+    def grams(line):
+        line = " ".join(line.lower().split())
+        return Counter(line[i : i + 5] for i in range(max(1, len(line) - 4))), line
+
+    draw = random.Random(8)
+    lines = ["yes", "Yes ", "no", "}", "}", "", "", "  ", "a b c d e", "a b c d e", "word " * 3000, "word " * 40, "word " * 41, "word " * 90, sentence(77, 9000)]
+    for seed in range(25):
+        base = sentence(seed, draw.randint(3, 25))
+        for _ in range(10):
+            spots = draw.sample(range(len(base)), draw.choice([0, 1, 1, 2, 4]))
+            lines.append("".join("#" if i in spots else c for i, c in enumerate(base)))
+    draw.shuffle(lines)
+    texts = ["\n".join(lines[i : i + 3]) for i in range(0, len(lines), 3)]
+    placed = [(i, j, line) for i, text in enumerate(texts) for j, line in enumerate(text.split("\n"))]
+    group = list(range(len(placed)))
+    for (a, (x, one)), (b, (y, two)) in itertools.combinations(enumerate(grams(line) for *_, line in placed), 2):
+        near = min(len(one), len(two)) >= 11 and (x & y).total() >= 0.8 * (x | y).total()
+        if one and (one == two or near) and group[a] != group[b]:
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = [new if g == old else g for g in group]
+    want = {i: "\n".join(line for k, (d, _, line) in enumerate(placed) if d == i and group[k] == k) for i in range(len(texts))}
+    table = frame(spark, [(i, t, "s", "", "") for i, t in enumerate(texts)])
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table).collect()} == want
+
+
 def test_lines_just_similar_enough_share_a_bucket():
     # Made-up lines of random letters, changed in places until they are barely similar.
     draw, pairs = random.Random(4), []
