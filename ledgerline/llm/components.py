@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import written
+from ledgerline.llm.tables import discard, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         "links",
     )
     names = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
-    links = links.where("a != b")
+    whole, links = links, links.where("a != b")
     while not links.isEmpty():
         ends = links.select("a", "b").union(links.select("b", "a"))
         hooks = written(
@@ -36,10 +36,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             "hooks",
         )
         further = hooks.select(F.col("node").alias("up"), F.col("up").alias("upper"))
-        hooks = written(hooks.join(further, "up").select("node", F.col("upper").alias("up")), "hooks")
+        nearest, hooks = hooks, written(hooks.join(further, "up").select("node", F.col("upper").alias("up")), "hooks")
         first = hooks.select(F.col("node").alias("a"), F.col("up").alias("a_up"))
         second = hooks.select(F.col("node").alias("b"), F.col("up").alias("b_up"))
-        links = written(
+        before = [whole, nearest, names, hooks]
+        whole = links = written(
             links.join(first, "a")
             .join(second, "b")
             .where("a_up != b_up")
@@ -53,4 +54,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             ),
             "components",
         )
+        for table in before:
+            discard(table)
     return names

@@ -10,9 +10,13 @@ That selection is made in groups of about a thousand documents, so that a
 source with most of the corpus is no single task's work. A group is walked
 from its longest document to its shortest, and a document is taken when the
 words taken so far lag behind the fraction by half its size or more. Whole
-documents thus come within a few words of the target.
+documents thus come within a few words of the target. The longest document has
+nothing to lag behind yet, so the seed decides on it: it is taken with the
+fraction's own chance, and those after it make up for either outcome.
 
-Null texts have size 0 and are never repeated; a null source is a source.
+Null texts have size 0 and are never repeated; a null source is a source. Rows
+that share a doc_id are drawn apart, and count as often as the first of them
+when documents are repeated. Documents without a doc_id enter a mix once.
 """
 
 from __future__ import annotations
@@ -77,16 +81,18 @@ def repetitions(sizes: DataFrame, weights: list[float], epochs: float, seed: int
     member = F.struct((-F.col("size")).alias("minus"), "draw", "doc_id", "whole", "part", "source_size", "target")
     return (
         rows.groupBy("source", "group")
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .agg(F.sort_array(F.collect_list(member)).alias("members"), F.max("size").alias("longest"))
+        .withColumn("luck", F.col("longest") * (F.pmod(F.xxhash64("source", "group", F.lit(seed)), F.lit(1000)) / 1000 - 0.5))
         .withColumn(
             "taken",
             F.expr(
                 """aggregate(
                     members,
-                    named_struct('lag', 0D, 'extra', cast(array() as array<int>)),
+                    named_struct('lag', 0D, 'luck', cast(luck as double), 'extra', cast(array() as array<int>)),
                     (s, m) -> named_struct(
-                        'lag', s.lag - m.minus * m.part + if(m.minus < 0 and s.lag - m.minus * m.part >= -m.minus / 2, m.minus, 0),
-                        'extra', concat(s.extra, array(if(m.minus < 0 and s.lag - m.minus * m.part >= -m.minus / 2, 1, 0)))
+                        'lag', s.lag - m.minus * m.part + if(m.minus < 0 and s.lag + s.luck - m.minus * m.part >= -m.minus / 2, m.minus, 0),
+                        'luck', 0D,
+                        'extra', concat(s.extra, array(if(m.minus < 0 and s.lag + s.luck - m.minus * m.part >= -m.minus / 2, 1, 0)))
                     ),
                     s -> s.extra
                 )"""
@@ -108,4 +114,5 @@ def mixed_documents(documents: DataFrame, weights: list[float], epochs: float, s
     times = repetitions(document_sizes(documents), weights, epochs, seed).where("times > 0").select("doc_id", "times")
     # The row travels in one column, so that its names can't clash.
     rows = documents.select("doc_id", F.struct("*").alias("row")).join(times.dropDuplicates(["doc_id"]), "doc_id")
-    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
+    repeated = rows.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
+    return repeated.unionByName(documents.where("doc_id is null"))

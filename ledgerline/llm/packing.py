@@ -115,13 +115,35 @@ def byte_level_encoder(path: str):
     return tiktoken.Encoding("byte_level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Token ids of whole texts, by the fast encoder or, where its pattern gives up, by the tokenizer itself.
+
+    That happens in runs of about a million spaces or line ends.
+    """
+
+    def __init__(self, path: str):
+        self.fast = byte_level_encoder(path)
+        with open(path, encoding="utf-8") as file:
+            self.file = file.read()
+        self.thorough = None
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            from tokenizers import Tokenizer
+
+            self.thorough = self.thorough or Tokenizer.from_str(self.file)
+            return np.array(self.thorough.encode(text, add_special_tokens=False).ids, np.int64)
+
+
 def tokenised_pieces(documents: DataFrame, tokenizer: str, end: int, most: int) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32) of every document, by whole text.
 
     `tokenizer` is a file's path, read where Spark starts. A null text is an
     empty one: a single piece with the end token alone.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(byte_level_encoder(tokenizer))
+    sent = documents.sparkSession.sparkContext.broadcast(Encoder(tokenizer))
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +151,7 @@ def tokenised_pieces(documents: DataFrame, tokenizer: str, end: int, most: int)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), end).astype("<u4")
+                ids = np.append(encoder.ids(text.as_py() or ""), end).astype("<u4")
                 first = len(ids) % most or most
                 cuts = [0, *range(first, len(ids), most), len(ids)]
                 rows += [(doc_id, i, a, b - a, zlib.crc32(ids[a:b].tobytes())) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]

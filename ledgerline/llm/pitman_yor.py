@@ -9,9 +9,9 @@ known words, the end of a text and one unknown word:
   the contexts have opened, so a word counts by the contexts it follows rather
   than by how often it does.
 
-Who sits where is sampled: in each sweep the customers of a dish are seated
-anew, one after another, given all others, and then the parent's. After some
-sweeps the predictive probabilities of several are averaged.
+Who sits where is sampled by Gibbs: in each sweep the tables of every dish are
+drawn anew, given those of all others, and then the parent's. After some sweeps
+the predictive probabilities of several are averaged.
 
 Word and pair counts cover all training text and stay in tables that Spark
 groups and joins, where a 64-bit hash stands for a word; texts travel in blocks
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +32,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import written
+from ledgerline.llm.tables import discard, written
 from ledgerline.llm.text import pieces, word_hashes, words_of
 
 END = b""  # closes every text; no word is empty
 BLOCK_BYTES = 16_000_000
 # Rows handed to Spark at once.
 ROWS = 100_000
+# Most customers of a dish whose tables are drawn from the exact distribution.
+EXACT = 1024
 
 
 @dataclass(frozen=True)
@@ -56,25 +58,42 @@ def discount(once: int, twice: int) -> float:
     return float(np.clip(once / max(1, once + 2 * twice), 0.1, 0.9))
 
 
-def seat(customers: np.ndarray, fresh: np.ndarray, d: float, random: np.random.Generator) -> np.ndarray:
-    """Seat each dish's customers anew; returns the tables that they take.
+@lru_cache(maxsize=4)
+def ways(d: float) -> np.ndarray:
+    """Logarithms of the generalised Stirling numbers: the ways to seat c customers at t tables, for c up to `EXACT`."""
+    out = np.full((EXACT + 1, EXACT + 1), -np.inf)
+    out[0, 0] = 0.0
+    tables = np.arange(EXACT + 1)
+    for c in range(EXACT):
+        with np.errstate(divide="ignore"):
+            joined = out[c] + np.log(np.where(tables <= c, np.maximum(c - d * tables, 0), 0))
+        out[c + 1] = np.logaddexp(joined, np.concatenate([[-np.inf], out[c, :-1]]))
+    return out
+
 
-    `fresh` is the weight of a new table for the dish, (strength + d * other
-    tables) * its parent's probability. The first 16 customers come one at a time, later ones in companies
-    of a sixteenth of those present, among whom new tables are drawn together.
+def seat(customers: np.ndarray, room: np.ndarray, p: np.ndarray, d: float, random: np.random.Generator) -> np.ndarray:
+    """Draw the number of tables that each dish's customers take, given all other dishes' tables.
+
+    `room` is strength + d * other tables, and `p` the dish's probability in the
+    parent. Up to `EXACT` customers the draw is from the exact distribution;
+    beyond, from its limit for many customers, a negative binomial that
+    differs by less than a percent for discounts of 0.7 and more.
     """
-    order = np.argsort(-customers, kind="stable")
-    count, weight = customers[order], fresh[order]
-    taken = np.minimum(count, 1).astype(np.float64)
-    seated = 1
-    while (left := int(np.searchsorted(-count, -seated, side="left"))) > 0:
-        company = np.minimum(count[:left] - seated, max(1, seated // 16))
-        new = weight[:left] / (weight[:left] + np.maximum(seated - d * taken[:left], 1e-9))
-        taken[:left] += random.binomial(company, np.clip(new, 0, 1))
-        seated += max(1, seated // 16)
-    out = np.empty(len(customers), np.int64)
-    out[order] = np.minimum(taken, count)
-    return out
+    tables = np.minimum(customers, 1)
+    many = customers > EXACT
+    if many.any():
+        extra = random.negative_binomial(1 + room[many] / d, 1 - np.minimum(p[many], 1 - 1e-9))
+        tables[many] = np.minimum(1 + extra, customers[many])
+    order = np.argsort(customers, kind="stable")
+    counts, starts = np.unique(customers[order], return_index=True)
+    for c, start, end in zip(counts, starts, np.append(starts[1:], len(order))):
+        if 1 < c <= EXACT:
+            t = np.arange(c)
+            for rows in np.array_split(order[start:end], 1 + (end - start) * c // 1_000_000):
+                weight = np.log(room[rows, None] + d * t).cumsum(axis=1) + np.log(p[rows, None]) * (t + 1) + ways(d)[c, 1 : c + 1]
+                up_to = np.exp(weight - weight.max(axis=1, keepdims=True)).cumsum(axis=1)
+                tables[rows] = 1 + (up_to < random.random((len(rows), 1)) * up_to[:, -1:]).sum(axis=1)
+    return tables
 
 
 BLOCK = {
@@ -146,17 +165,17 @@ def block_pairs(texts: DataFrame) -> DataFrame:
 
 
 def seated(rows: DataFrame, how: Sampling, sweep: int) -> DataFrame:
-    """`rows` with `tables` drawn anew, from `customers` and the weight `fresh` of a new table."""
+    """`rows` with `tables` drawn anew, from `customers`, `room` and the dish's probability `base` in the parent."""
     names = rows.columns
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([how.seed, sweep, TaskContext.get().partitionId()])
         for batch in batches:
-            customers, fresh, d = (batch.column(c).to_numpy() for c in ("customers", "fresh", "discount"))
-            tables = seat(customers, fresh, d[0], random) if len(batch) else customers
+            customers, room, p, d = (batch.column(c).to_numpy() for c in ("customers", "room", "base", "discount"))
+            tables = seat(customers, room, p, float(d[0]), random) if len(batch) else customers
             yield pa.RecordBatch.from_arrays([pa.array(tables, pa.int64()) if c == "tables" else batch.column(c) for c in names], names=names)
 
-    return rows.mapInArrow(draw, rows.schema).drop("fresh", "discount")
+    return rows.mapInArrow(draw, rows.schema).drop("room", "base", "discount")
 
 
 def sums_by_word(pairs: DataFrame, column: str) -> DataFrame:
@@ -184,23 +203,28 @@ def sampled_model(counts: DataFrame, pairs: DataFrame, how: Sampling) -> tuple[D
         "word", "n", (F.col("n") - zero("followed")).alias("one_followed"), (F.col("n") - zero("follows")).alias("one_follows")
     )
     pairs = pairs.select("context", "word", "customers", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("taken"))
-    words = written(alone.withColumn("tables", F.least("n", F.lit(1)).cast("long")), "words")
+    words = seats = written(alone.withColumn("tables", F.least("n", F.lit(1)).cast("long")), "words")
     parent_d, total, kept = None, kinds, []
     for sweep in range(how.burn_in + how.samples + 1):
         if sweep:
             contexts = words.select(F.col("word").alias("context"), "opened")
-            rows = pairs.join(contexts, "context").join(words.select("word", p.alias("p")), "word")
-            fresh = (how.strength + d * (F.col("opened") - F.col("tables"))) * F.col("p")
-            rows = seated(rows.select("context", "word", "customers", "tables", "taken", fresh.alias("fresh"), F.lit(d).alias("discount")), how, 2 * sweep)
+            rows = pairs.join(contexts, "context").join(words.select("word", p.alias("base")), "word")
+            room = how.strength + d * (F.col("opened") - F.col("tables"))
+            rows = seated(rows.select("context", "word", "customers", "tables", "taken", room.alias("room"), "base", F.lit(d).alias("discount")), how, 2 * sweep)
             taken = F.col("taken") + (F.col("tables") if sweep > how.burn_in else 0)
-            pairs = written(rows.withColumn("taken", taken), "pairs")
+            before, pairs = pairs, written(rows.withColumn("taken", taken), "pairs")
+            discard(before)
         words = words.select("word", "n", "one_followed", "one_follows", "tables").join(sums_by_word(pairs, "tables"), "word", "left")
         words = words.withColumn("customers", F.col("one_follows") + zero("follows")).withColumn("opened", F.col("one_followed") + zero("followed"))
         if parent_d is None:
             parent_d = discount(*words.agg(F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first())
-        fresh = (how.strength + parent_d * (total - F.col("tables"))) / (kinds + 1)
-        words = words.drop("followed", "follows").withColumn("fresh", fresh.cast("double")).withColumn("discount", F.lit(parent_d))
-        words = written(seated(words, how, 2 * sweep + 1), "words")
+        room = (how.strength + parent_d * (total - F.col("tables"))).cast("double")
+        words = words.drop("followed", "follows").withColumns({"room": room, "base": F.lit(1 / (kinds + 1)), "discount": F.lit(parent_d)})
+        before, words = seats, written(seated(words, how, 2 * sweep + 1), "words")
+        # The words of sampled sweeps are read once more at the end.
+        if sweep <= how.burn_in + 1:
+            discard(before)
+        seats = words
         customers, total = words.agg(zero(F.sum("customers")), zero(F.sum("tables"))).first()
         uniform = (how.strength + parent_d * total) / (kinds + 1)
         p = (F.col("customers") - parent_d * F.col("tables") + uniform) / (how.strength + customers)

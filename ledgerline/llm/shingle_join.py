@@ -244,6 +244,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
 
 def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """`documents` without those that have a near-duplicate with a smaller doc_id in their group."""
-    kept = near_duplicates(documents, words, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    """`documents` without those that have a near-duplicate with a smaller doc_id in their group.
+
+    Documents without a doc_id are compared with nothing and stay.
+    """
+    numbered = documents.where("doc_id is not null")
+    kept = near_duplicates(numbered, words, percent).where("doc_id = component_id").select("doc_id").distinct()
+    return numbered.join(kept, "doc_id", "left_semi").unionByName(documents.where("doc_id is null"))

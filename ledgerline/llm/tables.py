@@ -20,7 +20,22 @@ def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def written(df: DataFrame, kind: str) -> DataFrame:
     """`df` as a table in the shared folder: computed once, and safe when executors are lost."""
-    return table_snapshot(df, kind)[1]
+    folder, back = table_snapshot(df, kind)
+    _made[id(back)] = (back, folder)
+    return back
+
+
+# Tables that this process has written and may remove, by the DataFrame that reads them.
+_made: dict[int, tuple[DataFrame, str]] = {}
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that `written` made and that no result still to be computed reads; others stay."""
+    _, folder = _made.pop(id(table), (None, None))
+    if folder:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def mark_likely(df: DataFrame, key: str, keys: DataFrame, mark: str, count: int | None = None) -> DataFrame:

@@ -34,7 +34,7 @@ def usable_vectors(embeddings: DataFrame, scale: float) -> DataFrame:
     no part. Of several vectors with one id, the smallest counts.
     """
     finite = "vec_id is not null and embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
-    whole = F.transform("embedding", lambda x: F.floor(F.lit(float(scale)) * x.cast("double")).cast("int"))
+    whole = F.transform("embedding", lambda x: F.floor(F.lit(float(scale)) * x.cast("double")))
     return embeddings.where(finite).select("vec_id", whole.alias("vector")).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
