@@ -4,7 +4,7 @@ A line is compared in lower case and with single spaces. Its signature
 comes from its runs of `SHINGLE` characters, which are long enough that
 unrelated lines share few. `BANDS` bands of `ROWS` minimum hashes each put
 lines into buckets. Edits touch more of these runs than of the shorter ones that
-decide: lines with a similarity of 0.8 by those have one of about 0.75 here, and
+decide: lines with a similarity of 0.8 by those have one of about 0.73 here, and
 share a bucket with a chance of 0.995 or more; unrelated lines hardly ever do. In
 each bucket every line is held against the bucket's first one by the exact
 Jaccard similarity of their runs of `COMPARED` characters. Where that leaves a
@@ -38,9 +38,9 @@ from ledgerline.llm.shingle_join import bitmap, overlap_bound
 from ledgerline.llm.tables import likely_in, mark_likely, written
 from ledgerline.llm.text import ODD, mixed, pieces, word_hashes
 
-SHINGLE = 6
+SHINGLE = 7
 COMPARED = 5
-BANDS, ROWS = 13, 4
+BANDS, ROWS = 16, 4
 # Most lines, on average, of a block whose lines are all compared.
 BLOCK = 500
 # Lines from which bitmaps pay off.
@@ -88,18 +88,19 @@ def band_hashes(lines: list[str]) -> np.ndarray:
 
 
 def runs(line: str) -> set[str | tuple[str, int]]:
-    """The runs of characters by which a plain line is compared; a repeated one bears its number."""
-    each = [line[i : i + COMPARED] for i in range(max(1, len(line) - COMPARED + 1))]
+    """The runs of characters by which a plain line is compared; repetitions of a run bear a number."""
+    each = [line[i : i + COMPARED] for i in range(n_runs(line))]
     found = set(each)
     if len(found) < len(each):
-        seen = Counter()
-        for run in each:
-            if seen[run]:
-                found.add((run, seen[run]))
-            seen[run] += 1
+        found.update((run, i) for run, times in Counter(each).items() if times > 1 for i in range(1, times))
     return found
 
 
+def n_runs(line: str) -> int:
+    """The number of runs of a plain line."""
+    return max(1, len(line) - COMPARED + 1)
+
+
 def jaccard(first: set, second: set) -> float:
     """Similarity of two sets."""
     shared = len(first & second)
@@ -107,8 +108,9 @@ def jaccard(first: set, second: set) -> float:
 
 
 def near_copies(a: str, b: str, least: float) -> bool:
-    """Whether two plain lines are similar."""
-    return jaccard(runs(a), runs(b)) >= least
+    """Whether two plain lines are similar; their numbers of runs alone can rule that out."""
+    few, many = sorted((n_runs(a), n_runs(b)))
+    return few >= least * many and jaccard(runs(a), runs(b)) >= least
 
 
 def connecting_pairs(lines: list[str], groups: list[int], first: int, least: float) -> list[tuple[int, int]]:
@@ -117,9 +119,16 @@ def connecting_pairs(lines: list[str], groups: list[int], first: int, least: flo
     Compared are the lines before place `first` with those from there on, or
     all where `first` is 0. Lines that are connected by now aren't compared.
     """
-    sets = [runs(line) for line in lines]
-    sizes = np.array([len(s) for s in sets])
-    maps = np.array([bitmap(np.fromiter(map(hash, s), np.int64, len(s)).view(np.uint64)) for s in sets]) if len(sets) >= MANY else None
+    sets: dict[int, set] = {}
+
+    def of(i: int) -> set:
+        if i not in sets:
+            sets[i] = runs(lines[i])
+        return sets[i]
+
+    sizes, maps = np.array([n_runs(line) for line in lines]), None
+    if len(lines) >= MANY:
+        maps = np.array([bitmap(np.fromiter(map(hash, of(i)), np.int64, sizes[i]).view(np.uint64)) for i in range(len(lines))])
     group, links = np.unique(groups, return_inverse=True)[1], []
     for i in range(first, len(lines)):
         others = slice(0, first or i)
@@ -127,10 +136,10 @@ def connecting_pairs(lines: list[str], groups: list[int], first: int, least: flo
         may_link = bound >= (least - 1e-9) * (sizes[others] + sizes[i] - bound)
         left = np.flatnonzero(may_link & (group[others] != group[i]))
         while len(left):
-            j, left = left[0], left[1:]
-            if jaccard(sets[i], sets[j]) >= least:
+            j, left = int(left[0]), left[1:]
+            if jaccard(of(i), of(j)) >= least:
                 group[group == group[i]] = group[j]
-                links.append((i, int(j)))
+                links.append((i, j))
                 left = left[group[left] != group[i]]
     return links
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -203,8 +203,9 @@ def sampled_model(counts: DataFrame, pairs: DataFrame, how: Sampling) -> tuple[D
         "word", "n", (F.col("n") - zero("followed")).alias("one_followed"), (F.col("n") - zero("follows")).alias("one_follows")
     )
     pairs = pairs.select("context", "word", "customers", F.lit(1).cast("long").alias("tables"), F.lit(0).cast("long").alias("taken"))
-    words = seats = written(alone.withColumn("tables", F.least("n", F.lit(1)).cast("long")), "words")
-    parent_d, total, kept = None, kinds, []
+    none = F.array().cast("array<double>")
+    words = seats = written(alone.withColumns({"tables": F.least("n", F.lit(1)).cast("long"), "ps": none, "rests": none}), "words")
+    parent_d, total = None, kinds
     for sweep in range(how.burn_in + how.samples + 1):
         if sweep:
             contexts = words.select(F.col("word").alias("context"), "opened")
@@ -214,24 +215,23 @@ def sampled_model(counts: DataFrame, pairs: DataFrame, how: Sampling) -> tuple[D
             taken = F.col("taken") + (F.col("tables") if sweep > how.burn_in else 0)
             before, pairs = pairs, written(rows.withColumn("taken", taken), "pairs")
             discard(before)
-        words = words.select("word", "n", "one_followed", "one_follows", "tables").join(sums_by_word(pairs, "tables"), "word", "left")
+        words = words.select("word", "n", "one_followed", "one_follows", "tables", "ps", "rests").join(sums_by_word(pairs, "tables"), "word", "left")
         words = words.withColumn("customers", F.col("one_follows") + zero("follows")).withColumn("opened", F.col("one_followed") + zero("followed"))
         if parent_d is None:
             parent_d = discount(*words.agg(F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first())
         room = (how.strength + parent_d * (total - F.col("tables"))).cast("double")
         words = words.drop("followed", "follows").withColumns({"room": room, "base": F.lit(1 / (kinds + 1)), "discount": F.lit(parent_d)})
         before, words = seats, written(seated(words, how, 2 * sweep + 1), "words")
-        # The words of sampled sweeps are read once more at the end.
-        if sweep <= how.burn_in + 1:
-            discard(before)
+        discard(before)
         seats = words
         customers, total = words.agg(zero(F.sum("customers")), zero(F.sum("tables"))).first()
         uniform = (how.strength + parent_d * total) / (kinds + 1)
         p = (F.col("customers") - parent_d * F.col("tables") + uniform) / (how.strength + customers)
         if sweep > how.burn_in:
-            kept.append(words.select("word", "n", F.struct(F.lit(sweep).alias("sweep"), p.alias("p"), (how.strength + d * F.col("opened")).alias("rest")).alias("x")))
-    samples = reduce(DataFrame.union, kept).groupBy("word", "n").agg(F.sort_array(F.collect_list("x")).alias("x"))
-    return samples.select("word", "n", "x.p", "x.rest"), pairs.select("context", "word", (F.col("taken") / how.samples).alias("taken")), d
+            rest = how.strength + d * F.col("opened")
+            words = words.withColumns({"ps": F.concat("ps", F.array(p)), "rests": F.concat("rests", F.array(rest))})
+    words = words.select("word", "n", F.col("ps").alias("p"), F.col("rests").alias("rest"))
+    return words, pairs.select("context", "word", (F.col("taken") / how.samples).alias("taken")), d
 
 
 def scores(documents: DataFrame, how: Sampling = Sampling()) -> DataFrame:
