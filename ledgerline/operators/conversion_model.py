@@ -28,7 +28,7 @@ from ledgerline.policy import BLOCKED_ITEM_GROUP
 CATEGORICAL = ("company", "currency", "selling_price_list", "workflow_state", "customer_group", "territory")
 NUMERIC = (
     "log_value", "pct", "pct_missing", "discount_share", "tax_share", "validity_days", "month_of_year",
-    "n_lines", "log_qty", "n_groups", "blocked_share", "mean_line_discount",
+    "n_lines", "has_lines", "log_qty", "n_groups", "blocked_share", "mean_line_discount",
 )
 
 
@@ -72,6 +72,7 @@ def quotation_features(
         F.coalesce(F.datediff("valid_till", "transaction_date").cast("double"), F.lit(0.0)).alias("validity_days"),
         F.month("transaction_date").cast("double").alias("month_of_year"),
         F.coalesce(F.col("n_lines").cast("double"), F.lit(0.0)).alias("n_lines"),
+        F.col("n_lines").isNotNull().cast("double").alias("has_lines"),
         F.log1p(F.greatest(F.coalesce("sum_qty", F.lit(0.0)), F.lit(0.0))).alias("log_qty"),
         F.coalesce(F.col("n_groups").cast("double"), F.lit(0.0)).alias("n_groups"),
         F.coalesce("blocked_share", F.lit(0.0)).alias("blocked_share"),

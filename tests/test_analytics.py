@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from decimal import Decimal
 
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import conversion_model
 from ledgerline.plans import analytics
+from ledgerline.sources.tables import SalesTables
 from tests.compare import duck
+from tests.conftest import data_root
 
 
 def test_approx_customers_within_stated_error(spark, sf001):
@@ -108,3 +111,18 @@ def test_model_scores_every_late_submitted_quotation(spark, sf001):
     ).fetchone()[0]
     assert scored.count() == expected == scored.select("name").distinct().count()
     assert scored.where((F.col("p_ordered") < 0) | (F.col("p_ordered") > 1) | F.col("p_ordered").isNull()).count() == 0
+
+
+def test_conversion_model_beats_the_share_of_converted_quotations(spark):
+    """On real held-out rows, the mean log loss is below that of one probability for all."""
+    data_dir = os.path.join(data_root(), "sf0.1")
+    t = SalesTables(spark, data_dir)
+    labels = conversion_model.conversion_labels(t.quotation, t.sales_order).join(t.quotation.select("name", "transaction_date"), "name")
+    share = labels.where("transaction_date < '2026-07-01'").agg(F.avg("label")).first()[0]
+    scored = analytics.quotation_conversion_model(spark, data_dir).join(labels, "name")
+
+    def loss(p):
+        return -F.avg(F.log(F.when(F.col("label") == 1, p).otherwise(1 - p)))
+
+    model, constant = scored.agg(loss(F.col("p_ordered")), loss(F.lit(share))).first()
+    assert model < constant - 0.003
