@@ -2,8 +2,10 @@
 
 A line is compared in lower case and with single spaces. Its signature
 comes from its runs of `SHINGLE` characters, which are long enough that
-unrelated lines share few. `BANDS` bands of `ROWS` minimum hashes each put
-lines into buckets. Edits touch more of these runs than of the shorter ones that
+unrelated lines share few. Each run is hashed once and competes for one of the
+signature's places; a place that no run fell to borrows from another, in an order
+of its own. `BANDS` bands of `ROWS` of these minimum hashes put lines into
+buckets. Edits touch more of these runs than of the shorter ones that
 decide: lines with a similarity of 0.8 by those have one of about 0.73 here, and
 share a bucket with a chance of 0.995 or more; unrelated lines hardly ever do. In
 each bucket every line is held against the bucket's first one by the exact
@@ -25,7 +27,6 @@ lose no lines.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +37,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.shingle_join import bitmap, overlap_bound
 from ledgerline.llm.tables import likely_in, mark_likely, written
-from ledgerline.llm.text import ODD, mixed, pieces, word_hashes
+from ledgerline.llm.text import ODD, mixed, ngram_hashes, pieces, word_hashes
 
 SHINGLE = 7
 COMPARED = 5
@@ -45,7 +46,14 @@ BANDS, ROWS = 16, 4
 BLOCK = 500
 # Lines from which bitmaps pay off.
 MANY = 50
-SEEDS = np.random.default_rng(5).integers(1, 2**32, (2, BANDS * ROWS), np.uint32) | np.uint32(1)
+PLACES = BANDS * ROWS
+# In which order each place of a signature borrows from the others.
+LENDERS = np.random.default_rng(5).permuted(np.tile(np.arange(PLACES), (PLACES, 1)), axis=1)
+EMPTY = np.uint32(2**32 - 1)
+# The bits of a bucket's number; the lowest 16 are zero and have room for a mark.
+BUCKET = np.uint64(2**64 - 2**16)
+# Marked buckets that a task holds at once while it looks for shared ones.
+HELD = 2_000_000
 
 
 def plain(line: str) -> str:
@@ -73,27 +81,47 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return out[inside], np.cumsum(length - SHINGLE + 1) - (length - SHINGLE + 1)
 
 
+def signatures(lines: list[str]) -> np.ndarray:
+    """A row of `PLACES` minimum hashes for each plain line."""
+    shingles, starts = shingle_hashes(lines)
+    line = np.repeat(np.arange(len(lines)), np.diff(starts, append=len(shingles)))
+    own = np.full(len(lines) * PLACES, EMPTY)
+    np.minimum.at(own, line * PLACES + shingles % np.uint32(PLACES), shingles)
+    own = own.reshape(-1, PLACES)
+    out = own.copy()
+    row, place = np.nonzero(own == EMPTY)
+    for turn in range(PLACES):
+        lent = own[row, LENDERS[place, turn]]
+        out[row, place] = lent
+        row, place = row[lent == EMPTY], place[lent == EMPTY]
+    return out
+
+
 def band_hashes(lines: list[str]) -> np.ndarray:
     """A row of `BANDS` bucket numbers for each plain line."""
     if not lines:
         return np.empty((0, BANDS), np.int64)
-    shingles, starts = shingle_hashes(lines)
-    out = np.empty((len(lines), BANDS), np.uint64)
-    for band in range(BANDS):
-        bucket = np.full(len(lines), band, np.uint64)
-        for k in range(band * ROWS, (band + 1) * ROWS):
-            bucket = bucket * ODD + np.minimum.reduceat((shingles ^ SEEDS[0, k]) * SEEDS[1, k], starts)
-        out[:, band] = mixed(bucket)
-    return out.view(np.int64)
+    minima = signatures(lines).reshape(-1, BANDS, ROWS)
+    bucket = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lines), 1))
+    for k in range(ROWS):
+        bucket = mixed(bucket * ODD + minima[:, :, k])
+    return (bucket & BUCKET).view(np.int64)
 
 
-def runs(line: str) -> set[str | tuple[str, int]]:
-    """The runs of characters by which a plain line is compared; repetitions of a run bear a number."""
-    each = [line[i : i + COMPARED] for i in range(n_runs(line))]
-    found = set(each)
-    if len(found) < len(each):
-        found.update((run, i) for run, times in Counter(each).items() if times > 1 for i in range(1, times))
-    return found
+def runs(line: str) -> np.ndarray:
+    """Sorted 64-bit hashes of the runs of characters by which a plain line is compared.
+
+    A run that occurs again has another hash each time, so runs count as often as they occur.
+    """
+    points = np.frombuffer(line.ljust(COMPARED, "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
+    out = np.sort(ngram_hashes(points.astype(np.uint64), COMPARED))
+    again = np.flatnonzero(out[1:] == out[:-1]) + 1
+    if len(again):
+        place = np.arange(len(out))
+        first = place.copy()
+        first[again] = 0
+        out = np.sort(out + (place - np.maximum.accumulate(first)).astype(np.uint64) * ODD)
+    return out
 
 
 def n_runs(line: str) -> int:
@@ -101,10 +129,12 @@ def n_runs(line: str) -> int:
     return max(1, len(line) - COMPARED + 1)
 
 
-def jaccard(first: set, second: set) -> float:
-    """Similarity of two sets."""
-    shared = len(first & second)
-    return shared / (len(first) + len(second) - shared)
+def jaccard(first: np.ndarray, second: np.ndarray) -> float:
+    """Similarity of two sets, given as sorted arrays."""
+    both = np.concatenate([first, second])
+    both.sort(kind="stable")
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return shared / (len(both) - shared)
 
 
 def near_copies(a: str, b: str, least: float) -> bool:
@@ -119,16 +149,16 @@ def connecting_pairs(lines: list[str], groups: list[int], first: int, least: flo
     Compared are the lines before place `first` with those from there on, or
     all where `first` is 0. Lines that are connected by now aren't compared.
     """
-    sets: dict[int, set] = {}
+    sets: dict[int, np.ndarray] = {}
 
-    def of(i: int) -> set:
+    def of(i: int) -> np.ndarray:
         if i not in sets:
             sets[i] = runs(lines[i])
         return sets[i]
 
     sizes, maps = np.array([n_runs(line) for line in lines]), None
     if len(lines) >= MANY:
-        maps = np.array([bitmap(np.fromiter(map(hash, of(i)), np.int64, sizes[i]).view(np.uint64)) for i in range(len(lines))])
+        maps = np.array([bitmap(of(i)) for i in range(len(lines))])
     group, links = np.unique(groups, return_inverse=True)[1], []
     for i in range(first, len(lines)):
         others = slice(0, first or i)
@@ -174,15 +204,47 @@ def signed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
+def shared_buckets(lines: DataFrame) -> DataFrame:
+    """The buckets that different lines are in.
+
+    Most buckets hold one line. All that moves for them is one number each: the
+    bucket, and in its lowest bits a mark of the line. Two lines have the same
+    mark in one of 65,536 cases, and another one in their next bucket.
+    """
+    # About a million numbers meet in each range.
+    bits = max(8, (lines.count() * BANDS >> 20).bit_length())
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def ranges() -> pa.RecordBatch:
+            numbers = np.unique(np.concatenate(held))
+            found, starts = np.unique(numbers >> np.uint64(64 - bits), return_index=True)
+            cut = [part.tobytes() for part in np.split(numbers, starts[1:])] if len(numbers) else []
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(cut, pa.binary())], names=["range", "numbers"])
+
+        for batch in batches:
+            sizes = pa.compute.list_value_length(batch.column(1)).to_numpy(zero_copy_only=False)
+            bucket = batch.column(1).flatten().to_numpy().view(np.uint64)
+            line = np.repeat(batch.column(0).to_numpy().view(np.uint64), sizes)
+            held.append(bucket | mixed(bucket ^ line) & ~BUCKET)
+            if sum(map(len, held)) >= HELD:
+                yield ranges()
+        if held:
+            yield ranges()
+
+    def shared(part: pa.Table) -> pa.Table:
+        numbers = np.unique(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in part["numbers"]])) & BUCKET
+        return pa.table({"bucket": np.unique(numbers[1:][numbers[1:] == numbers[:-1]]).view(np.int64)})
+
+    return lines.select("content", "buckets").mapInArrow(marked, "range long, numbers binary").groupBy("range").applyInArrow(shared, "bucket long")
+
+
 def bucket_members(lines: DataFrame) -> DataFrame:
     """(content, bucket) for the buckets that several lines are in."""
+    buckets = written(shared_buckets(lines), "buckets")
     each = lines.select("content", F.explode("buckets").alias("bucket"))
-    # Most buckets hold one line. Three bytes of each line's hash tell that, and
-    # are all that has to move for them; two lines have the same in one of 16
-    # million cases.
-    mark = F.col("content").bitwiseAND(0xFFFFFF).cast("int")
-    several = each.groupBy("bucket").agg(F.min(mark).alias("least"), F.max(mark).alias("most")).where("least != most").select("bucket")
-    buckets = written(several, "buckets")
     return written(likely_in(each, "bucket", buckets, buckets.count()).distinct(), "members")
 
 
