@@ -18,7 +18,7 @@ scan and line filters the line scan.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,6 +56,10 @@ class ReportFilters:
     item_group: str | None = None
     warehouse: str | None = None
 
+    def of_headers(self) -> ReportFilters:
+        """Only the header filters."""
+        return replace(self, item=None, item_group=None, warehouse=None)
+
     def active(self) -> dict:
         return {
             f.name: getattr(self, f.name)
@@ -92,14 +96,9 @@ def filter_predicate(filters: ReportFilters) -> Column:
     return reduce(lambda a, b: a & b, preds, F.lit(True))
 
 
-def quotation_lines(quotation: DataFrame, quotation_item: DataFrame) -> DataFrame:
-    """Headers left-joined to their lines, projected to the report's columns.
-
-    One row per line whose parent is a quotation (stored duplicates kept),
-    plus one row per quotation with no line. `quotation_net_total` is the
-    header net total on every row; `line_name` and `idx` identify the line.
-    """
-    q = quotation.select(
+def report_headers(quotation: DataFrame) -> DataFrame:
+    """Quotation headers under the report's column names."""
+    return quotation.select(
         F.col("workflow_state").alias("quote_state"),
         F.col("status").alias("quotation_status"),
         "transaction_date",
@@ -108,6 +107,16 @@ def quotation_lines(quotation: DataFrame, quotation_item: DataFrame) -> DataFram
         F.col("selling_price_list").alias("price_list"),
         F.col("net_total").alias("quotation_net_total"),
     )
+
+
+def quotation_lines(quotation: DataFrame, quotation_item: DataFrame) -> DataFrame:
+    """Headers left-joined to their lines, projected to the report's columns.
+
+    One row per line whose parent is a quotation (stored duplicates kept),
+    plus one row per quotation with no line. `quotation_net_total` is the
+    header net total on every row; `line_name` and `idx` identify the line.
+    """
+    q = report_headers(quotation)
     qi = quotation_item.select(
         F.col("parent").alias("quotation_name"),
         F.col("name").alias("line_name"),
@@ -206,13 +215,16 @@ def quotation_follow_up(
 
     Filters drop rows before the first-row total is chosen, so the total sits
     on the first remaining row of each quotation; ordered quantities ignore
-    the filters.
+    the line filters. Only orders of quotations that pass the header filters are
+    summed.
     """
+    known = quotation
     rows = quotation_lines(quotation, quotation_item)
     if filters is not None:
         rows = quotation_filter(rows, filters)
+        known = quotation_filter(report_headers(quotation), filters.of_headers()).select(F.col("quotation_name").alias("name"))
     rows = total_once(rows)
-    rows = attach_ordered(rows, ordered_quantity(sales_order, quotation))
+    rows = attach_ordered(rows, ordered_quantity(sales_order, known))
     return rows.orderBy(
         F.col("transaction_date").desc_nulls_last(),
         F.col("quotation_name").asc_nulls_last(),

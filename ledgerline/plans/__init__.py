@@ -84,6 +84,9 @@ JOBS = {
     "approval_queue": analytics.approval_queue,
     "quotation_aging": analytics.quotation_aging,
     "sales_person_performance": analytics.sales_person_performance,
+    "last_quoted_price": analytics.last_quoted_price,
+    "item_companions": analytics.item_companions,
+    "unlogged_changes": rules.unlogged_changes,
     "visibility_switch_impact": permissions.visibility_switch_impact,
     "restricted_scope_counts": permissions.restricted_scope_counts,
     "effective_permissions": permissions.effective_permissions,

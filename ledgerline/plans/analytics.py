@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import analytics, conversion_model, hierarchy
+from ledgerline.operators import analytics, conversion_model, hierarchy, quoted_items
 from ledgerline.sources.tables import SalesTables
 
 
@@ -80,3 +80,15 @@ def sales_person_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotation value credited to each sales person by team share, per month, quoted and ordered."""
     t = SalesTables(spark, data_dir)
     return analytics.sales_person_performance(t.quotation, t.sales_order, t.customer_master)
+
+
+def last_quoted_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quoted line with what the customer was last quoted for its item, and the change."""
+    t = SalesTables(spark, data_dir)
+    return quoted_items.last_quoted_price(t.quotation, t.quotation_item)
+
+
+def item_companions(spark: SparkSession, data_dir: str, least: int = 3) -> DataFrame:
+    """The five items most closely associated with each item on submitted quotations."""
+    t = SalesTables(spark, data_dir)
+    return quoted_items.item_companions(t.quotation, t.quotation_item, t.item_master, least)

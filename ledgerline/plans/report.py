@@ -11,10 +11,10 @@ from ledgerline.operators.report import ReportFilters
 from ledgerline.sources.tables import SalesTables, scan_documents
 
 
-def quotation_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full quote-to-order report, unfiltered."""
+def quotation_follow_up(spark: SparkSession, data_dir: str, filters: ReportFilters | None = None) -> DataFrame:
+    """The quote-to-order report, of all quotations unless filters are given."""
     t = SalesTables(spark, data_dir)
-    return report.quotation_follow_up(t.quotation, t.quotation_item, t.sales_order)
+    return report.quotation_follow_up(t.quotation, t.quotation_item, t.sales_order, filters)
 
 
 def quotation_follow_up_filtered(
@@ -25,8 +25,7 @@ def quotation_follow_up_filtered(
     ),
 ) -> DataFrame:
     """The report restricted to the first half of 2025 and one item group."""
-    t = SalesTables(spark, data_dir)
-    return report.quotation_follow_up(t.quotation, t.quotation_item, t.sales_order, filters)
+    return quotation_follow_up(spark, data_dir, filters)
 
 
 def quotation_filter(

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import approvals, roles, rules
+from ledgerline.operators import approvals, roles, rules, unlogged
 from ledgerline.sources.snapshot import table_snapshot
 from ledgerline.sources.tables import SalesTables
 
@@ -73,7 +72,7 @@ def approval_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route drafts above the owner's limit, write the updated quotation table
     as a new snapshot, and return the routing decision per quotation."""
     t = SalesTables(spark, data_dir)
-    routed = rules.route_for_approval(t.quotation, t.has_role).persist(StorageLevel.MEMORY_AND_DISK)
+    routed = rules.route_for_approval(t.quotation, t.has_role)
     table_snapshot(rules.apply_routing(routed), "quotation_routed")
     return routed.select(
         "name", "owner", "approval_limit", "routed", "new_workflow_state", "new_docstatus"
@@ -96,3 +95,9 @@ def split_quotation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotations to one customer within the limit that exceed it together within seven days."""
     t = SalesTables(spark, data_dir)
     return approvals.split_quotation_audit(t.quotation, t.has_role)
+
+
+def unlogged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotations and orders whose stored values differ from their last recorded save."""
+    t = SalesTables(spark, data_dir)
+    return unlogged.unlogged_changes(t.doc_save, t.quotation, t.quotation_item, t.sales_order)
