@@ -86,6 +86,7 @@ JOBS = {
     "sales_person_performance": analytics.sales_person_performance,
     "last_quoted_price": analytics.last_quoted_price,
     "item_companions": analytics.item_companions,
+    "item_demand_forecast": analytics.item_demand_forecast,
     "unlogged_changes": rules.unlogged_changes,
     "visibility_switch_impact": permissions.visibility_switch_impact,
     "restricted_scope_counts": permissions.restricted_scope_counts,

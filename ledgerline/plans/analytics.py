@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import analytics, conversion_model, hierarchy, quoted_items
+from ledgerline.operators import analytics, conversion_model, demand, hierarchy, quoted_items
 from ledgerline.sources.tables import SalesTables
 
 
@@ -92,3 +92,8 @@ def item_companions(spark: SparkSession, data_dir: str, least: int = 3) -> DataF
     """The five items most closely associated with each item on submitted quotations."""
     t = SalesTables(spark, data_dir)
     return quoted_items.item_companions(t.quotation, t.quotation_item, t.item_master, least)
+
+
+def item_demand_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 7, 1)) -> DataFrame:
+    """The quantity of each item that customers will order in each of the next six months."""
+    return demand.item_demand_forecast(SalesTables(spark, data_dir).sales_order, as_of)
