@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import written
-from ledgerline.llm.text import pieces
 
 
 @dataclass(frozen=True)
