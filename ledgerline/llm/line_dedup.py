@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.shingle_join import bitmap, overlap_bound
-from ledgerline.llm.tables import likely_in, mark_likely, written
+from ledgerline.llm.tables import discard, likely_in, mark_likely, written
 from ledgerline.llm.text import ODD, mixed, ngram_hashes, pieces, word_hashes
 
 SHINGLE = 7
@@ -245,7 +245,9 @@ def bucket_members(lines: DataFrame) -> DataFrame:
     """(content, bucket) for the buckets that several lines are in."""
     buckets = written(shared_buckets(lines), "buckets")
     each = lines.select("content", F.explode("buckets").alias("bucket"))
-    return written(likely_in(each, "bucket", buckets, buckets.count()).distinct(), "members")
+    members = written(likely_in(each, "bucket", buckets, buckets.count()).distinct(), "members")
+    discard(buckets)
+    return members
 
 
 def links_within_buckets(members: DataFrame, links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -293,9 +295,11 @@ def links_within_buckets(members: DataFrame, links: DataFrame, texts: DataFrame,
     return meetings.mapInArrow(connect, "a long, b long")
 
 
-def similar_lines(documents: DataFrame, lines: DataFrame, least: float) -> DataFrame:
-    """(a, b): links that connect lines in a common bucket whose exact similarity is at least `least`."""
-    members = bucket_members(lines)
+def similar_lines(documents: DataFrame, lines: DataFrame, members: DataFrame, least: float) -> DataFrame:
+    """(a, b): links that connect lines in a common bucket whose exact similarity is at least `least`.
+
+    `lines` has the (doc_id, place, content) of all lines, `members` the buckets that several are in.
+    """
     firsts = members.groupBy("bucket").agg(F.min("content").alias("b"))
     pairs = written(members.join(firsts, "bucket").where("content != b").select(F.col("content").alias("a"), "b").distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
@@ -329,22 +333,37 @@ def similar_lines(documents: DataFrame, lines: DataFrame, least: float) -> DataF
         .mapInArrow(verified, "a long, b long"),
         "links_to_first",
     )
-    return links.union(links_within_buckets(members, links, found, least))
+    within = written(links_within_buckets(members, links, found, least), "links_within")
+    for table in (pairs, places, found):
+        discard(table)
+    return links.union(within)
 
 
 def surplus_lines(documents: DataFrame, least: float, min_chars: int) -> DataFrame:
     """(doc_id, places): the lines of each document that repeat an earlier one."""
-    lines = written(signed_lines(documents, min_chars), "signed_lines")
-    groups = connected_components(similar_lines(documents, lines, least)).withColumnRenamed("node", "content")
-    grouped = (
-        lines.select("doc_id", "place", "content")
+    signed = written(signed_lines(documents, min_chars), "signed_lines")
+    members = bucket_members(signed)
+    # The buckets take most of the room, and only the members needed them.
+    lines = written(signed.drop("buckets"), "lines")
+    discard(signed)
+    groups = connected_components(similar_lines(documents, lines, members, least)).withColumnRenamed("node", "content")
+    discard(members)
+    place = F.struct("doc_id", "place")
+    # Most lines occur once and have no near copy; they move no further than this.
+    repeated = written(
+        lines.groupBy("content")
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .join(groups, "content", "left")
-        .select("doc_id", "place", F.coalesce("component", "content").alias("component"))
+        .where("component is not null or first != last")
+        .select("content", F.coalesce("component", "content").alias("component"), "first", "last"),
+        "repeated",
     )
-    place = F.struct("doc_id", "place")
-    firsts = grouped.groupBy("component").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
+    firsts = repeated.groupBy("component").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first != last").drop("last")
+    kept = written(repeated.select("content", "component").join(firsts, "component").select("content", "first"), "kept_lines")
+    discard(repeated)
     return (
-        grouped.join(firsts, "component")
+        likely_in(lines, "content", kept.select("content"), kept.count())
+        .join(kept, "content")
         .where(F.struct("doc_id", "place") != F.col("first"))
         .groupBy("doc_id")
         .agg(F.collect_set("place").alias("places"))
