@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.joins import join_bounded
+from ledgerline.functions.joins import dealt, join_bounded
 from ledgerline.operators.report import attach_ordered, ordered_quantity, submitted_order_lines
 from ledgerline.sources.tables import order_lines
 
@@ -104,7 +104,7 @@ def over_ordered_lines(quotation: DataFrame, quotation_item: DataFrame, sales_or
     # Copies of a line share its parent, so deduplicating by (quotation, line)
     # after the join reuses the partitioning by quotation.
     quoted = (
-        quotation_item.select(F.col("parent").alias("quotation_name"), F.col("name").alias("line_name"), "item_code", "qty")
+        dealt(quotation_item, "parent").select(F.col("parent").alias("quotation_name"), F.col("name").alias("line_name"), "item_code", "qty")
         .join(names, "quotation_name")
         .dropDuplicates(["quotation_name", "line_name"])
         .groupBy("quotation_name", "item_code")

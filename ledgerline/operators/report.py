@@ -24,6 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.joins import dealt
 from ledgerline.sources.tables import order_lines
 
 ORDERED_QTY_TYPE = "decimal(28,3)"
@@ -148,11 +149,11 @@ def ordered_quantity(sales_order: DataFrame, quotation: DataFrame) -> DataFrame:
     """Submitted order quantity per (quotation, item).
 
     Only items whose source quotation exists count; a NULL item code forms its
-    own group. Partial sums are taken before the shuffle.
+    own group. Many orders are dealt by quotation before they are summed.
     """
     known = quotation.select(F.col("name").alias("prevdoc_docname"))
     return (
-        submitted_order_lines(sales_order)
+        dealt(submitted_order_lines(sales_order).select("prevdoc_docname", "item_code", "qty"), "prevdoc_docname")
         .join(known, "prevdoc_docname", "left_semi")
         .groupBy(F.col("prevdoc_docname").alias("quotation_name"), "item_code")
         .agg(F.sum("qty").cast(ORDERED_QTY_TYPE).alias("ordered_qty"))
