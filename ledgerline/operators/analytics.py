@@ -9,6 +9,7 @@ never global.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -156,14 +157,20 @@ def team_pipeline_value(team: DataFrame, quotation: DataFrame) -> DataFrame:
 
 
 def approx_customers_per_item(quotation: DataFrame, quotation_item: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct quoting customers per item and month (HyperLogLog++)."""
+    """Approximate distinct quoting customers per item and month, with a relative standard error of `rsd`.
+
+    A HyperLogLog sketch starts as a short list and grows with what it has
+    seen, so the many groups with few customers take little memory.
+    """
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     q = quotation.select(F.col("name").alias("parent"), "party_name", F.trunc("transaction_date", "month").alias("month"))
     return (
-        quotation_item.where(F.col("item_code").isNotNull())
+        dealt(quotation_item, "parent")
+        .where(F.col("item_code").isNotNull())
         .select("parent", "item_code")
         .join(q, "parent")
         .groupBy("item_code", "month")
-        .agg(F.approx_count_distinct("party_name", rsd).alias("n_customers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("party_name", registers)).alias("n_customers"))
     )
 
 
