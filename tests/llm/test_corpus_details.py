@@ -123,3 +123,38 @@ def test_pipeline_from_documents_to_sequences(spark, tmp_path):
     assert seen["line dedup"].where("text like '%shared footer%'").count() <= 2
     assert len(ids["n-gram jaccard join"]) == len(set(ids["n-gram jaccard join"]))
     assert set(ids["best-fit packing"]) == set(ids["source mix"])
+
+
+@pytest.mark.parametrize("customers, discount", [(6, 0.7), (pitman_yor.EXACT + 1, 0.8)])
+def test_dishes_are_independent_given_the_pull_of_a_new_table(customers, discount):
+    strength, p, random_ = 5.0, 0.05, np.random.default_rng(4)
+    among_all = pitman_yor.seat(np.full(40_000, customers), np.full(40_000, strength), np.full(40_000, p), discount, random_)
+    # Drawing in turn what a new table weighs and the tables gives the same distribution.
+    tables = np.ones(40_000)
+    for _ in range(40):
+        pull = random_.gamma(strength / discount + tables)
+        tables = pitman_yor.seat(np.full(40_000, customers), discount * pull, np.full(40_000, p), discount, random_, apart=True)
+    assert tables.mean() == pytest.approx(among_all.mean(), rel=0.02)
+
+
+def test_language_model_in_many_cells_counts_as_in_one(spark, monkeypatch):
+    # Made-up texts, some without text or id, and two with the same id.
+    texts = [" ".join(f"w{(i * k) % 37}" for k in range(1, 30)) for i in range(60)] + [None, "", "w1 new"]
+    rows = [(None if i == 5 else i // 2 * 2 if i < 4 else i, t, i % 7 == 2) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1)
+    order = lambda found: sorted(found, key=lambda r: (r.doc_id is None, r.doc_id or 0, r.n_tokens, r.base_score, r.score))
+    one = order(pitman_yor.scores(table).collect())
+    monkeypatch.setattr(pitman_yor, "CELL_BYTES", 1_000)
+    many = order(pitman_yor.scores(table).collect())
+    assert len(many) == len(texts) and [r[:5] for r in one] == [r[:5] for r in many]
+    assert [r.base_score for r in one] == pytest.approx([r.base_score for r in many])
+    assert sum(r.score for r in one) == pytest.approx(sum(r.score for r in many), rel=0.02)
+
+
+def test_pairs_travel_in_few_bytes(spark):
+    # Made-up texts of 40,000 tokens; three columns of eight bytes would be 24 a pair.
+    random_ = np.random.default_rng(7)
+    texts = [(i, False, " ".join(f"w{k}" for k in random_.integers(0, 300, 399))) for i in range(100)]
+    table = spark.createDataFrame(texts, "doc_id long, held_out boolean, text string").coalesce(1)
+    rows = pitman_yor.dealt_pairs(table, 2, False).collect()
+    assert sum(len(x) for r in rows for x in r if isinstance(x, (bytes, bytearray))) < 4 * 40_000
