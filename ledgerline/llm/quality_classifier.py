@@ -66,22 +66,32 @@ def feature_indices(texts: list[str | None]) -> Iterator[np.ndarray]:
         yield (every >> np.uint64(20)).astype(np.int64) & (FEATURES - 1)
 
 
-def follow_the_leader(rows: list[tuple[np.ndarray, int]], how: Training) -> np.ndarray:
-    """Weights of all features, the constant last, from (feature numbers, label) rows."""
+def counted(indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A text's different feature numbers and how often each occurs, in half the room."""
+    at, count = np.unique(indices, return_counts=True)
+    return at.astype(np.int32), count.astype(np.int32)
+
+
+def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[np.ndarray, np.ndarray], int]]:
+    """(`counted` features, label) of each row of text and label; only a few texts are in words at a time."""
+    for batch in batches:
+        for part in pieces(batch, "text", 1_000_000):
+            yield from zip(map(counted, feature_indices(part.column(0).to_pylist())), part.column(1).to_pylist())
+
+
+def follow_the_leader(rows: list[tuple[tuple[np.ndarray, np.ndarray], int]], how: Training) -> np.ndarray:
+    """Weights of all features, the constant last, from (`counted` features, label) rows."""
     z, n = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
 
     def leader(at: np.ndarray) -> np.ndarray:
         free = np.abs(z[at]) > how.l1
         return np.where(free, -(z[at] - np.sign(z[at]) * how.l1) / ((how.beta + np.sqrt(n[at])) / how.alpha + how.l2), 0.0)
 
-    sparse = []
-    for indices, label in rows:
-        at, count = np.unique(indices, return_counts=True)
-        sparse.append((np.append(at, FEATURES), np.append(count * (SCALE / max(1, len(indices))), 1.0), label))
     random = np.random.default_rng(how.seed)
     for _ in range(how.passes):
-        for i in random.permutation(len(sparse)):
-            at, value, label = sparse[i]
+        for i in random.permutation(len(rows)):
+            (features, count), label = rows[i]
+            at, value = np.append(features, FEATURES), np.append(count * (SCALE / max(1, count.sum())), 1.0)
             weight = leader(at)
             gradient = (1 / (1 + np.exp(-np.clip(weight @ value, -35, 35))) - label) * value
             after = n[at] + gradient**2
@@ -109,9 +119,7 @@ def train(documents: DataFrame, labels: DataFrame, how: Training = Training()) -
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = []
-        for batch in batches:
-            own += zip(feature_indices(batch.column(0).to_pylist()), batch.column(1).to_pylist())
+        own = list(examples(batches))
         if own:
             weights = np.rint(follow_the_leader(own, how) * (len(own) * UNIT)).astype(np.int64)
             used = np.flatnonzero(weights)

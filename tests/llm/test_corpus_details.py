@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerline.llm import chat, mixing, packing, pitman_yor, quality_rules, shingle_join, topk_search
+from ledgerline.llm import chat, mixing, packing, pitman_yor, quality_classifier, quality_rules, shingle_join, topk_search
 
 
 def tokenizer() -> str:
@@ -158,3 +160,14 @@ def test_pairs_travel_in_few_bytes(spark):
     table = spark.createDataFrame(texts, "doc_id long, held_out boolean, text string").coalesce(1)
     rows = pitman_yor.dealt_pairs(table, 2, False).collect()
     assert sum(len(x) for r in rows for x in r if isinstance(x, (bytes, bytearray))) < 4 * 40_000
+
+
+def test_training_holds_few_texts_in_words():
+    # Made-up texts; all in words at once take over 100 MB.
+    texts = [" ".join(f"word{(i + k) % 50}" for k in range(1_000)) for i in range(2_000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "label": [i % 2 for i in range(2_000)]})
+    tracemalloc.start()
+    found = sum(1 for _ in quality_classifier.examples(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 2_000 and peak < 60_000_000
