@@ -27,11 +27,12 @@ lose no lines.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
@@ -54,6 +55,11 @@ EMPTY = np.uint32(2**32 - 1)
 BUCKET = np.uint64(2**64 - 2**16)
 # Marked buckets that a task holds at once while it looks for shared ones.
 HELD = 2_000_000
+# The table of surplus lines that every task gets: its bits for each line, the bits of one of
+# its parts, and the most parts, 64 MB in all.
+LINE_BITS, PART_BITS, MOST_PARTS = 16, 1 << 16, 1 << 13
+# Lines that a task looks up in it at once.
+LOOKED_UP = 1_000_000
 
 
 def plain(line: str) -> str:
@@ -108,6 +114,7 @@ def band_hashes(lines: list[str]) -> np.ndarray:
     return (bucket & BUCKET).view(np.int64)
 
 
+@lru_cache(maxsize=2)  # a bucket's first line is compared many times in a row
 def runs(line: str) -> np.ndarray:
     """Sorted 64-bit hashes of the runs of characters by which a plain line is compared.
 
@@ -175,8 +182,9 @@ def connecting_pairs(lines: list[str], groups: list[int], first: int, least: flo
 
 
 def signed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, place, content, buckets) of every line that isn't blank; short ones are in no bucket.
+    """(doc_id, place, content, buckets) of every line that isn't blank.
 
+    Short lines are in no bucket, and of equal lines close to each other only the first is.
     `content` is a hash of the plain line: equal lines are one item from here on.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("place", pa.int32()), ("content", pa.int64()), ("buckets", pa.list_(pa.int64()))])
@@ -193,9 +201,12 @@ def signed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
                             places.append(place)
                             lines.append(line)
                 content = word_hashes([line.encode("utf-8", "surrogatepass") for line in lines]).view(np.int64)
-                long = np.array([len(line) >= min_chars for line in lines], bool)
+                # Equal lines would only be in the same buckets again.
+                new = np.zeros(len(lines), bool)
+                new[np.unique(content, return_index=True)[1]] = True
+                long = new & np.array([len(line) >= min_chars for line in lines], bool)
                 ends = np.concatenate([[0], np.cumsum(long * BANDS)]).astype(np.int32)
-                hashes = band_hashes([line for line in lines if len(line) >= min_chars])
+                hashes = band_hashes([lines[i] for i in np.flatnonzero(long)])
                 buckets = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.ravel()))
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(content), buckets], schema=schema)
 
@@ -242,12 +253,28 @@ def shared_buckets(lines: DataFrame) -> DataFrame:
 
 
 def bucket_members(lines: DataFrame) -> DataFrame:
-    """(content, bucket) for the buckets that several lines are in."""
+    """(content, bucket, first) for the buckets that several lines are in; `first` is a bucket's smallest content.
+
+    Near copies share most of their buckets. Of the buckets that have the same
+    lines, one is enough, so rows grow with the lines and not with their copies.
+    """
     buckets = written(shared_buckets(lines), "buckets")
     each = lines.select("content", F.explode("buckets").alias("bucket"))
     members = written(likely_in(each, "bucket", buckets, buckets.count()).distinct(), "members")
     discard(buckets)
-    return members
+    different = written(
+        members.groupBy("bucket")
+        .agg(F.min("content").alias("first"), F.bit_xor("content").alias("print"))
+        .where("first != print")  # equal for a single line
+        .groupBy("first", "print")
+        .agg(F.min("bucket").alias("bucket"))
+        .select("bucket", "first"),
+        "different_buckets",
+    )
+    needed = written(likely_in(members, "bucket", different, different.count()).join(different, "bucket").select("content", "bucket", "first"), "members")
+    for table in (members, different):
+        discard(table)
+    return needed
 
 
 def links_within_buckets(members: DataFrame, links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -260,13 +287,11 @@ def links_within_buckets(members: DataFrame, links: DataFrame, texts: DataFrame,
     grouped = written(
         members.join(groups, "content", "left").select("bucket", "content", F.coalesce("component", "content").alias("component")), "grouped"
     )
-    # Two lines have been compared already. Several bands often have the same lines in a bucket.
+    # Two lines have been compared already.
     apart = (
         grouped.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.bit_xor(F.xxhash64("content")).alias("print"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
         .where("n > 2 and low != high")
-        .groupBy("n", "print")
-        .agg(F.min("bucket").alias("bucket"))
         .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
     meetings = (
@@ -300,8 +325,7 @@ def similar_lines(documents: DataFrame, lines: DataFrame, members: DataFrame, le
 
     `lines` has the (doc_id, place, content) of all lines, `members` the buckets that several are in.
     """
-    firsts = members.groupBy("bucket").agg(F.min("content").alias("b"))
-    pairs = written(members.join(firsts, "bucket").where("content != b").select(F.col("content").alias("a"), "b").distinct(), "pairs")
+    pairs = written(members.where("content != first").select(F.col("content").alias("a"), F.col("first").alias("b")).distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     # One place where each content is found, and the line that stands there.
     spot = F.xxhash64("doc_id", "place")
@@ -366,21 +390,87 @@ def surplus_lines(documents: DataFrame, least: float, min_chars: int) -> DataFra
         .join(kept, "content")
         .where(F.struct("doc_id", "place") != F.col("first"))
         .groupBy("doc_id")
-        .agg(F.collect_set("place").alias("places"))
+        .agg(F.sort_array(F.collect_set("place")).alias("places"))
     )
 
 
+def spots(doc_ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each line's document and place."""
+    return mixed(mixed(doc_ids.astype(np.int64).view(np.uint64)) + places.astype(np.uint64) * ODD)
+
+
+def bits_of(spot: np.ndarray) -> np.ndarray:
+    """The four bits that stand for each line in its part of the table."""
+    return mixed(spot + ODD).view(np.uint16).reshape(-1, 4)
+
+
+def likely_surplus(surplus: DataFrame) -> Callable[[Column, Column], Column]:
+    """A function of a document's id and number of lines that gives the places of its surplus lines.
+
+    Every task gets the lines as bits in a table of bounded size, so texts needn't
+    move to meet them. All surplus lines are found, and at times another one: 1 in 400
+    while the table has room, more beyond 30 million surplus lines.
+    """
+    lines = surplus.agg(F.sum(F.size("places"))).first()[0] or 0
+    parts = min(MOST_PARTS, lines * LINE_BITS // PART_BITS + 1)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pa.compute.list_value_length(batch.column(1)).to_numpy(zero_copy_only=False)
+            spot = spots(np.repeat(batch.column(0).to_numpy(), sizes), batch.column(1).flatten().to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array((spot % np.uint64(parts)).astype(np.int32)), pa.array(spot.view(np.int64))], names=["part", "spot"])
+
+    def filled(part: pa.Table) -> pa.Table:
+        bits = np.zeros(PART_BITS, bool)
+        bits[bits_of(part["spot"].to_numpy().view(np.uint64)).ravel()] = True
+        return pa.table({"part": part["part"][:1], "bits": [np.packbits(bits).tobytes()]})
+
+    table = np.zeros((parts, PART_BITS // 8), np.uint8)
+    rows = surplus.select("doc_id", "places").mapInArrow(dealt, "part int, spot long").groupBy("part").applyInArrow(filled, "part int, bits binary")
+    for part, bits in rows.toLocalIterator():
+        table[part] = np.frombuffer(bits, np.uint8)
+    sent = surplus.sparkSession.sparkContext.broadcast(table)
+
+    def found(doc_id: pa.Array, n_lines: pa.Array) -> pa.Array:
+        ids = doc_id.fill_null(0).to_numpy()
+        sizes = np.where(doc_id.is_valid().to_numpy(zero_copy_only=False), n_lines.fill_null(0).to_numpy(), 0)
+        counts, places = np.zeros(len(ids), np.int64), [np.empty(0, np.int32)]
+        for some in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(np.cumsum(sizes) // LOOKED_UP)) + 1):
+            row = np.repeat(some, sizes[some])
+            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes[some]) - sizes[some], sizes[some])
+            spot = spots(ids[row], place)
+            bits = bits_of(spot)
+            cells = sent.value[(spot % np.uint64(parts)).astype(np.int64)[:, None], bits >> 3]
+            hit = (cells >> (7 - (bits & 7)).astype(np.uint8) & 1).all(axis=1)
+            counts += np.bincount(row[hit], minlength=len(ids))
+            places.append(place[hit].astype(np.int32))
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32)), pa.array(np.concatenate(places)))
+
+    return F.arrow_udf(found, "array<int>")
+
+
 def without_repeated_lines(documents: DataFrame, least: float = 0.8, min_chars: int = 11, removed: str | None = None) -> DataFrame:
     """`documents` with one line of each group left; `removed` names a column for the number taken out."""
     surplus = written(surplus_lines(documents, least, min_chars), "surplus")
     # Other columns travel in one, so that their names can't clash with those used here.
     others = [c for c in documents.columns if c not in ("doc_id", "text")]
     packed = F.struct(F.lit(0), *[F.col(f"`{c}`").alias(c) for c in others]).alias("others")
-    marked = mark_likely(documents.select("doc_id", "text", packed), "doc_id", surplus.select("doc_id"), "marked")
-    # Most documents lose little or nothing, and those needn't be moved to find that out.
+    n_lines = F.expr("octet_length(text) - octet_length(replace(text, '\n', '')) + 1")
+    likely = likely_surplus(surplus)(F.col("doc_id").cast("long"), n_lines)
+    misjudged = written(
+        documents.where("doc_id is not null")
+        .select("doc_id", likely.alias("likely"))
+        .join(surplus, "doc_id", "left")
+        .where(~F.col("likely").eqNullSafe(F.coalesce("places", F.array().cast("array<int>"))))
+        .select("doc_id")
+        .distinct(),
+        "misjudged",
+    )
+    marked = mark_likely(documents.select("doc_id", "text", packed), "doc_id", misjudged, "marked")
+    # Only the texts of misjudged documents move to meet their surplus lines.
     touched = marked.where("marked").join(surplus, "doc_id", "left")
-    rest = marked.where("not marked").withColumn("places", F.lit(None).cast("array<int>"))
-    kept = F.expr("if(places is null, text, array_join(filter(split(text, '\n'), (line, i) -> not array_contains(places, i)), '\n'))")
+    rest = marked.where("not marked").withColumn("places", likely)
+    kept = F.expr("if(size(places) > 0, array_join(filter(split(text, '\n'), (line, i) -> not array_contains(places, i)), '\n'), text)")
     columns = {"doc_id": F.col("doc_id"), "text": kept} | {c: F.col("others").getField(c) for c in others}
     count = [F.greatest(F.size("places"), F.lit(0)).alias(removed)] if removed else []
     return touched.unionByName(rest).select(*[columns[c].alias(c) for c in documents.columns], *count)

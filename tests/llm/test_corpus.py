@@ -129,6 +129,35 @@ def test_lines_that_stay_match_brute_force(spark):
     assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table).collect()} == want
 
 
+def test_buckets_with_the_same_lines_are_kept_once(spark):
+    # Made-up lines, each with a copy that has another last letter.
+    lines = [sentence(i, 30) + end for i in range(50) for end in ("a", "b")]
+    table = frame(spark, [(i, t, "s", "", "") for i, t in enumerate(lines)])
+    buckets = {}
+    for r in line_dedup.bucket_members(line_dedup.signed_lines(table, 11)).collect():
+        buckets.setdefault((r.bucket, r.first), set()).add(r.content)
+    assert len(buckets) == len({frozenset(b) for b in buckets.values()}) >= 50
+    assert all(len(b) > 1 and first == min(b) for (_, first), b in buckets.items())
+    assert len(set().union(*buckets.values())) == 100
+
+
+def test_surplus_lines_are_all_found_where_the_texts_are(spark):
+    surplus = spark.createDataFrame([(i, [1, 3]) for i in range(-500, 500)], "doc_id long, places array<int>")
+    likely = line_dedup.likely_surplus(surplus)
+    ids = spark.range(-500, 1500).select(F.col("id").alias("doc_id"), F.lit(5).alias("n"))
+    got = {r.doc_id: set(r.places) for r in ids.select("doc_id", likely(F.col("doc_id"), F.col("n")).alias("places")).collect()}
+    assert all(got[i] >= {1, 3} for i in range(-500, 500))
+    assert sum(map(len, got.values())) < 2000 + 100
+
+
+def test_lines_taken_for_surplus_by_mistake_stay(spark, rows, monkeypatch):
+    table = frame(spark, rows)
+    want = sorted(line_dedup.without_repeated_lines(table, removed="gone").collect(), key=str)
+    every = F.udf(lambda doc_id, n: [] if doc_id is None else list(range(n or 0)), "array<int>")
+    monkeypatch.setattr(line_dedup, "likely_surplus", lambda surplus: every)
+    assert sorted(line_dedup.without_repeated_lines(table, removed="gone").collect(), key=str) == want
+
+
 def test_lines_just_similar_enough_share_a_bucket():
     # Made-up lines of random letters, changed in places until they are barely similar.
     draw, pairs = random.Random(4), []
